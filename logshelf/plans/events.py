@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logshelf.operators import apps as AP
 from logshelf.operators import eventlog as E
+from logshelf.operators import records as R
+from logshelf.operators import tasks as TK
 from logshelf.sources.table import LogTable
 
 
@@ -56,3 +59,169 @@ def tagged_skewed_stages(spark: SparkSession, root: str, marker: str = E.DEFAULT
 
 def stage_throughput(spark: SparkSession, root: str, min_mib: int = 10240, zone: str | None = None) -> DataFrame:
     return E.stage_throughput(read_events(spark, root, E.THROUGHPUT_SCHEMA, zone), min_mib)
+
+
+# ---------------------------------------------------------------- task reports
+def task_records(spark: SparkSession, root: str, zone: str | None = None, lineage: bool = False) -> DataFrame:
+    """Flat TaskEnd records (copies kept) of the event logs at ``root``."""
+    return TK.task_records(read_events(spark, root, TK.TASK_SCHEMA, zone, lineage=lineage))
+
+
+def distinct_tasks(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """One row per task, the copy from the latest-modified file winning."""
+    return TK.distinct_tasks(task_records(spark, root, zone, lineage=True))
+
+
+def task_table(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """The typed task table (one row per task) of the event logs at ``root``."""
+    return TK.ingest_table(distinct_tasks(spark, root, zone))
+
+
+def write_task_table(spark: SparkSession, root: str, target: str, zone: str | None = None) -> DataFrame:
+    """Write the task table as Parquet partitioned by dt and app_id, replacing what is there.
+
+    Dynamic partition overwrite replaces only the (dt, app_id) partitions present in
+    this run, so re-running never duplicates rows and leaves other partitions alone.
+    """
+    table = task_table(spark, root, zone)
+    (table.repartition("dt", "app_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "app_id").parquet(target))
+    return read_task_table(spark, target)
+
+
+TASK_TABLE_SCHEMA = (
+    "stage_id INT, stage_attempt_id INT, task_id BIGINT, executor_id STRING, host STRING, "
+    "launch_time TIMESTAMP, finish_time TIMESTAMP, reason STRING, run_ms BIGINT, deserialize_ms BIGINT, "
+    "gc_ms BIGINT, input_bytes BIGINT, shuffle_read_bytes BIGINT, shuffle_write_bytes BIGINT, "
+    "output_bytes BIGINT, disk_spilled_bytes BIGINT, dt STRING, app_id STRING"
+)
+
+
+def read_task_table(spark: SparkSession, target: str) -> DataFrame:
+    """The written task table; dt and app_id stay strings (no partition type guessing)."""
+    cols = ["app_id", "dt", "stage_id", "stage_attempt_id", "task_id", "executor_id", "host", "launch_time",
+            "finish_time", "reason", "run_ms", "deserialize_ms", "gc_ms", "input_bytes", "shuffle_read_bytes",
+            "shuffle_write_bytes", "output_bytes", "disk_spilled_bytes"]
+    return spark.read.schema(TASK_TABLE_SCHEMA).option("basePath", target).parquet(target).select(*cols)
+
+
+def task_failure_reasons(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.task_failure_reasons(distinct_tasks(spark, root, zone))
+
+
+def executor_hotspots(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.executor_hotspots(distinct_tasks(spark, root, zone))
+
+
+def spill_heavy_stages(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.spill_heavy_stages(distinct_tasks(spark, root, zone))
+
+
+def gc_pressure_stages(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.gc_pressure_stages(distinct_tasks(spark, root, zone))
+
+
+def shuffle_heavy_stages(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.shuffle_heavy_stages(distinct_tasks(spark, root, zone))
+
+
+def task_locality_mix(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.task_locality_mix(distinct_tasks(spark, root, zone))
+
+
+def approx_task_runtime_quantiles(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.approx_runtime_quantiles(task_records(spark, root, zone))
+
+
+def approx_distinct_hosts(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.approx_distinct_hosts(task_records(spark, root, zone))
+
+
+def heavy_hitter_exceptions(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.heavy_hitter_exceptions(task_records(spark, root, zone))
+
+
+def sampled_task_records(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42,
+                         zone: str | None = None) -> DataFrame:
+    sample = TK.sample_tasks(task_table(spark, root, zone), fraction, seed)
+    return sample.select("app_id", "stage_id", "stage_attempt_id", "task_id", "run_ms", "input_bytes",
+                         "shuffle_read_bytes")
+
+
+def task_stragglers(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.task_stragglers(task_table(spark, root, zone))
+
+
+def daily_activity(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return TK.daily_activity(read_events(spark, root, TK.DAILY_SCHEMA, zone))
+
+
+# ---------------------------------------------------------------- application reports
+def app_summary(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.app_summary(read_events(spark, root, AP.APP_SUMMARY_SCHEMA, zone))
+
+
+def job_durations(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.job_durations(read_events(spark, root, AP.JOB_SCHEMA, zone))
+
+
+def stage_retries(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.stage_retries(read_events(spark, root, AP.STAGE_INFO_SCHEMA, zone))
+
+
+def stage_critical_path(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.stage_critical_path(read_events(spark, root, AP.STAGE_INFO_SCHEMA, zone))
+
+
+def executor_lifetimes(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.executor_lifetimes(read_events(spark, root, AP.EXECUTOR_SCHEMA, zone))
+
+
+def sql_plan_profile(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.sql_plan_profile(read_events(spark, root, AP.SQL_EXECUTION_SCHEMA, zone))
+
+
+def app_config_profile(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.app_config_profile(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone, lineage=True))
+
+
+def yarn_tag_counts(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return AP.yarn_tag_counts(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone))
+
+
+# ---------------------------------------------------------------- raw records
+def raw_lines(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """The log lines at ``root`` read as text, with source_path and partitions."""
+    return LogTable.create(spark, root, "text", None, False, zone).read(lineage=True)
+
+
+def compact_dedup_events(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return R.dedup_records(raw_lines(spark, root, zone))
+
+
+def reserved_field_report(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return R.reserved_fields(raw_lines(spark, root, zone))
+
+
+def quarantine_malformed_json(spark: SparkSession, roots: dict, target: str | None = None,
+                              zone: str | None = None) -> DataFrame:
+    """Quarantine rows of malformed JSON lines from several log roots.
+
+    ``roots`` maps the root name to report (for example its configured directory)
+    to the path to read. With ``target``, the quarantine table is written there as
+    Parquet (replacing an earlier run) and read back.
+    """
+    parts = [R.quarantine(raw_lines(spark, path, zone), name) for name, path in roots.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    if target is None:
+        return out
+    out.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def valid_json_records(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """The lines that are well-formed JSON records, passed on unchanged."""
+    valid, _ = R.split_malformed(raw_lines(spark, root, zone))
+    return valid

@@ -316,7 +316,9 @@ class LogTable:
         if lineage:
             df = df.select("*", F.lit(None).cast("string").alias("source_path"),
                            F.lit(None).cast("bigint").alias("block_start"),
-                           F.lit(None).cast("bigint").alias("block_length"))
+                           F.lit(None).cast("bigint").alias("block_length"),
+                           F.lit(None).cast("timestamp").alias("file_modified_at"),
+                           F.lit(None).cast("bigint").alias("scan_order"))
         return df
 
     def read(self, apps=None, lineage: bool = False, **options) -> DataFrame:
@@ -324,8 +326,10 @@ class LogTable:
 
         ``apps`` (a list of ids or a predicate on ``app_id``) narrows the directory
         listing itself. ``lineage=True`` adds ``source_path`` (relative to the root),
-        ``block_start`` and ``block_length`` of each row's file split. Other keyword
-        arguments are reader options for this read only.
+        ``block_start`` and ``block_length`` of each row's file split, the file's
+        ``file_modified_at`` and ``scan_order``, which increases with the position of
+        a row within its split (so ``(block_start, scan_order)`` orders a file's rows).
+        Other keyword arguments are reader options for this read only.
         """
         opts = self._merged_options(options)
         zone = check_time_zone(self.spark, opts.get(_ZONE_OPTION, self.time_zone))
@@ -405,7 +409,9 @@ class LogTable:
         ]
         if lineage:
             cols += [rel.alias("source_path"), F.col("_block_start").cast("bigint").alias("block_start"),
-                     F.col("_block_length").cast("bigint").alias("block_length")]
+                     F.col("_block_length").cast("bigint").alias("block_length"),
+                     F.col("_mtime").alias("file_modified_at"),
+                     F.monotonically_increasing_id().alias("scan_order")]
         out = out.select(*cols)
         if apps is not None and not isinstance(apps, (list, tuple, set, frozenset)):
             out = out.filter(apps)
