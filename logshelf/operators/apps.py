@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logshelf.operators.eventlog import ENVIRONMENT_UPDATE, JOB_END, TASK_END, field
 
+# Ship this module's code with its pandas functions, so Python workers need not import it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
 JOB_START = "SparkListenerJobStart"

@@ -69,14 +69,43 @@ def declared_schema(fmt: str, ddl: str | None) -> StructType | None:
 
 
 def infer_from_paths(spark: SparkSession, fmt: str, paths: list[str], options: dict) -> StructType:
-    """Infer a schema from explicit file paths with Spark's own JSON or CSV inference."""
+    """Infer a schema from explicit file paths with Spark's own JSON or CSV inference.
+
+    Field names in JSON are case-sensitive, so inference runs case-sensitively (it is
+    an eager job, finished before this returns) and then rejects partition-column
+    clashes by name, and fields that differ only in letter case, with a clear error.
+    """
     if not paths:
         return DEFAULT_SCHEMA
     reader = spark.read.format(fmt).options(**options)
     if fmt == "csv":
         reader = reader.option("inferSchema", "true")
-    schema = reader.load(paths).schema
-    return check_no_reserved(schema) if schema.fields else DEFAULT_SCHEMA
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        schema = reader.load(paths).schema
+    finally:
+        spark.conf.set(key, before)
+    return check_inferred(schema)
+
+
+def check_inferred(schema: StructType) -> StructType:
+    """Validate an inferred data schema (reserved names, case-only duplicates)."""
+    if not schema.fields:
+        return DEFAULT_SCHEMA
+    check_no_reserved(schema)
+    seen: dict[str, str] = {}
+    dupes = []
+    for f in schema.fields:
+        low = f.name.lower()
+        if low in seen:
+            dupes.append(f"{seen[low]}/{f.name}")
+        seen.setdefault(low, f.name)
+    if dupes:
+        raise LogTableError("inferred fields differ only in letter case: " + ", ".join(dupes)
+                            + "; declare a schema instead")
+    return schema
 
 
 def escape_glob(path: str) -> str:

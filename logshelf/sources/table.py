@@ -24,6 +24,7 @@ from logshelf.functions import paths as P
 from logshelf.functions.times import check_time_zone, partition_dt, partition_hour
 from logshelf.sources import schema as S
 from logshelf.sources import wholefile
+from logshelf.sources.tfile import read_tfile_frame
 
 # Options fixed by the table description; a read may restate them but not change them.
 _FIXED = {"logdir": "root", "fileformat": "format", "inferschema": "infer_schema", "schema": "schema"}
@@ -164,7 +165,7 @@ class LogTable:
         reader = self.spark.read.options(**opts)
         rdd = lines.rdd.map(lambda r: r[0])
         schema = (reader.option("inferSchema", "true").csv(rdd) if self.format == "csv" else reader.json(rdd)).schema
-        return S.check_no_reserved(schema) if schema.fields else S.DEFAULT_SCHEMA
+        return S.check_inferred(schema)
 
     def _whole_files(self, paths: list[str]) -> DataFrame:
         """One ``content`` row per file for the given decoded paths (whole-file route)."""
@@ -325,7 +326,8 @@ class LogTable:
         """Read the logs as a DataFrame: data columns, then dt, hour and app_id.
 
         ``apps`` (a list of ids or a predicate on ``app_id``) narrows the directory
-        listing itself. ``lineage=True`` adds ``source_path`` (relative to the root),
+        listing itself; for TFile logs, ``withKeys=True`` adds each entry's ``key``.
+        ``lineage=True`` adds ``source_path`` (relative to the root),
         ``block_start`` and ``block_length`` of each row's file split, the file's
         ``file_modified_at`` and ``scan_order``, which increases with the position of
         a row within its split (so ``(block_start, scan_order)`` orders a file's rows).
@@ -342,9 +344,9 @@ class LogTable:
         reader_opts = self._reader_options(opts)
         load_paths = self._load_paths(entries)
         if self.format == "tfile":
-            from logshelf.sources.tfile import read_tfile_frame
-            frame = read_tfile_frame(self.spark, load_paths, reader_opts)
-            data_cols = ["value"]
+            keys = _is_true(reader_opts.pop("withkeys", "false"))
+            frame = read_tfile_frame(self.spark, load_paths, reader_opts, with_keys=keys)
+            data_cols = ["key", "value"] if keys else ["value"]
         else:
             frame, data_cols = self._native_frame(load_paths, schema, reader_opts, entries)
         return self._finish(frame, data_cols, zone, lineage, apps)
