@@ -81,10 +81,8 @@ def distinct_tasks(records: DataFrame) -> DataFrame:
     position in it) decides. Needs the lineage columns when copies may differ.
     """
     value_cols = [c for c in TASK_COLUMNS if c not in ("stage_id", "stage_attempt_id", "task_id")] + ["dt"]
-    if "file_modified_at" in records.columns:
-        order = F.struct("file_modified_at", "source_path", "block_start", "scan_order")
-    else:
-        order = F.lit(0)
+    order_cols = [c for c in ("file_modified_at", "source_path", "block_start", "scan_order") if c in records.columns]
+    order = F.struct(*order_cols) if order_cols else F.lit(0)
     latest = F.max_by(F.struct(*value_cols), order).alias("_t")
     return records.groupBy(*TASK_KEY).agg(latest).select(*TASK_KEY, "_t.*")
 
