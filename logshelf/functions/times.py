@@ -19,10 +19,19 @@ class InvalidTimeZone(ValueError):
     """Raised for an empty or unknown partition time zone."""
 
 
-def local_wall_time(instant: Column, zone: str) -> Column:
-    """Wall-clock time (``TIMESTAMP_NTZ``) of a UTC instant in ``zone``."""
-    utc_wall = F.timestamp_micros(F.unix_micros(instant)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+def utc_wall_time(instant: Column) -> Column:
+    """UTC wall-clock time (``TIMESTAMP_NTZ``) of an instant, whatever the session zone.
+
+    Microseconds since the epoch are added to the zone-free epoch; casting the
+    instant to ``TIMESTAMP_NTZ`` instead would use the session zone.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def local_wall_time(instant: Column, zone: str | Column) -> Column:
+    """Wall-clock time (``TIMESTAMP_NTZ``) of an instant in ``zone`` (a name or a column)."""
+    target = zone if isinstance(zone, Column) else F.lit(zone)
+    return F.convert_timezone(F.lit("UTC"), target, utc_wall_time(instant))
 
 
 def partition_dt(instant: Column, zone: str) -> Column:

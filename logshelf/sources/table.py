@@ -356,24 +356,18 @@ class LogTable:
         data_cols = [f.name for f in schema.fields]
         spark_fmt = fmt
         reader = self.spark.read.format(spark_fmt).options(**opts).option("recursiveFileLookup", "true")
-        corrupt = None
-        if fmt == "csv" and str(opts.get("mode", "")).upper() == "DROPMALFORMED":
-            # Judge malformed records on every declared column, whatever a query selects:
-            # requesting the corrupt-record column turns off CSV column pruning.
-            corrupt = "_malformed_record"
-            reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
-            read_schema = StructType(list(schema.fields) + [StructField(corrupt, StringType(), True)])
-        else:
-            read_schema = schema
-        native = reader.schema(read_schema).load(load_paths)
+        native = reader.schema(schema).load(load_paths)
         md = native.metadataColumn("_metadata")
         cols = [native[f"`{c}`"].alias(c) for c in data_cols]
         meta = [md.file_path.alias("_file_path"), md.file_modification_time.alias("_mtime"),
                 md.file_size.alias("_size"), md.file_block_start.alias("_block_start"),
                 md.file_block_length.alias("_block_length")]
         whole_file = _is_true(opts.get("wholetext", "false")) or _is_true(opts.get("multiline", "false"))
-        if corrupt:
-            native = native.filter(native[corrupt].isNull())
+        if fmt == "csv" and str(opts.get("mode", "")).upper() == "DROPMALFORMED":
+            # Judge malformed records on every declared column, whatever a query selects:
+            # an always-true filter over all columns keeps them in the scan, so CSV column
+            # pruning cannot hide a short row or an unparsable field.
+            native = native.filter(F.xxhash64(*[native[f"`{c}`"] for c in data_cols]) >= F.lit(-(1 << 63)))
         frame = native.select(*cols, *meta)
         if not whole_file:
             limit = wholefile.split_threshold(self.spark)
