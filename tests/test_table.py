@@ -52,7 +52,7 @@ def test_json_scan_keep_rule_and_partitions(spark, event_root):
 
 
 def files_read(df):
-    """Number of files the file scans of ``df`` opened (the scans' numFiles metric)."""
+    """Number of files the file scans of a not yet executed ``df`` opened (numFiles metric)."""
     df.collect()
     total, stack = 0, [df._jdf.queryExecution().executedPlan()]
     while stack:
@@ -76,9 +76,10 @@ def test_filters_on_partitions_prune_files(spark, event_root):
     everything = t.read()
     # four kept files on the scan route (the in-flight copy is read whole); decoys are never opened
     assert files_read(everything) == 4
-    df = t.read().filter((F.col("app_id") == "app_b") & (F.col("hour") == "12"))
-    assert rows(df, "Event") == [("B",)]
-    assert files_read(df) == 1
+    def pruned():
+        return t.read().filter((F.col("app_id") == "app_b") & (F.col("hour") == "12"))
+    assert rows(pruned(), "Event") == [("B",)]
+    assert files_read(pruned()) == 1
     assert files_read(t.read().filter(F.col("dt") > "2026-08-29")) == 0
 
 
