@@ -15,6 +15,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+# Zones already checked in a session: a zone's validity does not change.
+_CHECKED: dict = {}
+
+
 class InvalidTimeZone(ValueError):
     """Raised for an empty or unknown partition time zone."""
 
@@ -58,11 +62,16 @@ def check_time_zone(spark: SparkSession, zone: str | None) -> str:
         return session_zone(spark)
     if not isinstance(zone, str) or zone.strip() == "":
         raise InvalidTimeZone(f"invalid partition time zone: {zone!r}")
-    probe = F.lit(_dt.datetime(2000, 1, 1)).cast("timestamp_ntz")
-    try:
-        spark.range(1).select(F.convert_timezone(F.lit("UTC"), F.lit(zone), probe)).collect()
-    except Exception as exc:  # Spark reports INVALID_TIMEZONE in several error classes
-        raise InvalidTimeZone(f"invalid partition time zone: {zone!r}") from exc
+    key = (id(spark), zone)
+    if key not in _CHECKED:
+        probe = F.lit(_dt.datetime(2000, 1, 1)).cast("timestamp_ntz")
+        try:
+            spark.range(1).select(F.convert_timezone(F.lit("UTC"), F.lit(zone), probe)).collect()
+            _CHECKED[key] = True
+        except Exception:  # Spark reports INVALID_TIMEZONE in several error classes
+            _CHECKED[key] = False
+    if not _CHECKED[key]:
+        raise InvalidTimeZone(f"invalid partition time zone: {zone!r}")
     return zone
 
 

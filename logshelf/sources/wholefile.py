@@ -89,21 +89,19 @@ def read_copying_files(spark: SparkSession, statuses: list[tuple[str, int, int]]
 
     ``statuses`` holds (qualified path, modification time in ms, size) triples. Spark's
     file sources refuse these names, so the content comes from Hadoop's whole-file
-    input format, which reads each file in one task.
+    input format, which reads each file in one task; the few statuses travel with the
+    task code, so no join is needed.
     """
-    meta = spark.createDataFrame(statuses, "file_path string, mtime_ms long, file_size long")
-    if not statuses:
-        return meta.select(
-            "file_path",
-            F.timestamp_millis("mtime_ms").alias("file_modification_time"),
-            "file_size",
-            F.lit(0).cast("long").alias("file_block_start"),
-            F.col("file_size").alias("file_block_length"),
-            F.lit("").alias("content"),
-        )
-    paths = ",".join(escape_glob(p) for p, _, _ in statuses)
-    content = spark.createDataFrame(spark.sparkContext.wholeTextFiles(paths), "file_path string, content string")
-    return meta.join(content, "file_path").select(
+    schema = "file_path string, mtime_ms long, file_size long, content string"
+    if statuses:
+        meta = {p: (m, n) for p, m, n in statuses}
+        pairs = spark.sparkContext.wholeTextFiles(",".join(escape_glob(p) for p, _, _ in statuses))
+        files = spark.createDataFrame(
+            pairs.map(lambda kv: (kv[0], meta.get(kv[0], (None, None))[0], meta.get(kv[0], (None, None))[1], kv[1])),
+            schema)
+    else:
+        files = spark.createDataFrame([], schema)
+    return files.select(
         "file_path",
         F.timestamp_millis("mtime_ms").alias("file_modification_time"),
         "file_size",
