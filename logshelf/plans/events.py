@@ -182,7 +182,7 @@ def sql_plan_profile(spark: SparkSession, root: str, zone: str | None = None) ->
 
 
 def app_config_profile(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.app_config_profile(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone, lineage=True))
+    return AP.app_config_profile(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone, lineage="rows"))
 
 
 def yarn_tag_counts(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:

@@ -13,14 +13,14 @@ from logshelf.operators import text as TX
 from logshelf.sources.table import LogTable
 
 
-def text_lines(spark: SparkSession, root: str, zone: str | None = None, lineage: bool = False) -> DataFrame:
+def text_lines(spark: SparkSession, root: str, zone: str | None = None, lineage: bool | str = False) -> DataFrame:
     """One row per line of each kept file (``value``), then dt, hour, app_id."""
     return LogTable.create(spark, root, "text", None, False, zone).read(lineage=lineage)
 
 
 def numbered_lines(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     """Lines with ``source_path`` and physical ``line_no`` within their file."""
-    return TX.line_numbers(text_lines(spark, root, zone, lineage=True))
+    return TX.line_numbers(text_lines(spark, root, zone, lineage="rows"))
 
 
 def gateway_requests(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:

@@ -311,26 +311,29 @@ class LogTable:
     def _reader_options(self, opts: dict) -> dict:
         return {k: v for k, v in opts.items() if k not in (_ZONE_OPTION,)}
 
-    def _empty(self, lineage: bool) -> DataFrame:
+    def _empty(self, lineage) -> DataFrame:
         fields = list(self.data_schema.fields) + [StructField(c, StringType(), False) for c in S.PARTITION_COLUMNS]
         df = self.spark.createDataFrame([], StructType(fields))
         if lineage:
             df = df.select("*", F.lit(None).cast("string").alias("source_path"),
                            F.lit(None).cast("bigint").alias("block_start"),
                            F.lit(None).cast("bigint").alias("block_length"),
-                           F.lit(None).cast("timestamp").alias("file_modified_at"),
-                           F.lit(None).cast("bigint").alias("scan_order"))
+                           F.lit(None).cast("timestamp").alias("file_modified_at"))
+            if lineage == "rows":
+                df = df.withColumn("scan_order", F.lit(None).cast("bigint"))
         return df
 
-    def read(self, apps=None, lineage: bool = False, **options) -> DataFrame:
+    def read(self, apps=None, lineage: bool | str = False, **options) -> DataFrame:
         """Read the logs as a DataFrame: data columns, then dt, hour and app_id.
 
         ``apps`` (a list of ids or a predicate on ``app_id``) narrows the directory
         listing itself; for TFile logs, ``withKeys=True`` adds each entry's ``key``.
         ``lineage=True`` adds ``source_path`` (relative to the root),
-        ``block_start`` and ``block_length`` of each row's file split, the file's
-        ``file_modified_at`` and ``scan_order``, which increases with the position of
-        a row within its split (so ``(block_start, scan_order)`` orders a file's rows).
+        ``block_start`` and ``block_length`` of each row's file split and the file's
+        ``file_modified_at``; ``lineage="rows"`` also adds ``scan_order``, which grows
+        with a row's position in its split, so ``(block_start, scan_order)`` orders a
+        file's rows. (``scan_order`` is not deterministic across re-planning, so Spark
+        cannot reuse shuffles of plans that carry it; ask for it only when needed.)
         Other keyword arguments are reader options for this read only.
         """
         opts = self._merged_options(options)
@@ -395,7 +398,7 @@ class LogTable:
             frame = frame.unionByName(crow)
         return frame, data_cols
 
-    def _finish(self, frame: DataFrame, data_cols: list[str], zone: str, lineage: bool, apps) -> DataFrame:
+    def _finish(self, frame: DataFrame, data_cols: list[str], zone: str, lineage, apps) -> DataFrame:
         rel = P.relative_path(F.col("_file_path"), self.root)
         out = frame.filter(P.is_kept(rel))
         cols = [F.col(f"`{c}`") for c in data_cols] + [
@@ -406,8 +409,9 @@ class LogTable:
         if lineage:
             cols += [rel.alias("source_path"), F.col("_block_start").cast("bigint").alias("block_start"),
                      F.col("_block_length").cast("bigint").alias("block_length"),
-                     F.col("_mtime").alias("file_modified_at"),
-                     F.monotonically_increasing_id().alias("scan_order")]
+                     F.col("_mtime").alias("file_modified_at")]
+            if lineage == "rows":
+                cols.append(F.monotonically_increasing_id().alias("scan_order"))
         out = out.select(*cols)
         if apps is not None and not isinstance(apps, (list, tuple, set, frozenset)):
             out = out.filter(apps)
