@@ -371,11 +371,14 @@ class LogTable:
             # an always-true filter over all columns keeps them in the scan, so CSV column
             # pruning cannot hide a short row or an unparsable field.
             native = native.filter(F.xxhash64(*[native[f"`{c}`"] for c in data_cols]) >= F.lit(-(1 << 63)))
+        native = native.filter(~_spark_framed(md.file_name))
+        limit = wholefile.split_threshold(self.spark)
+        if not whole_file:
+            native = native.filter(~(md.file_name.endswith(".zstd") & (md.file_size > F.lit(limit))))
         frame = native.select(*cols, *meta)
+        if not _is_true(opts.get("ignorecorruptfiles", "false")):
+            frame = frame.unionByName(self._framed_file_errors(load_paths, schema, data_cols, opts))
         if not whole_file:
-            limit = wholefile.split_threshold(self.spark)
-            big_zstd = md.file_name.endswith(".zstd") & (md.file_size > F.lit(limit))
-            frame = native.filter(~big_zstd).select(*cols, *meta)
             zfiles = (self.spark.read.format("text").option("wholetext", "true")
                       .option("recursiveFileLookup", "true").options(**_io_options(opts)).load(load_paths))
             zmd = zfiles.metadataColumn("_metadata")
@@ -384,7 +387,7 @@ class LogTable:
                 zmd.file_modification_time.alias("_mtime"), zmd.file_size.alias("_size"),
                 zmd.file_block_start.alias("_block_start"), zmd.file_block_length.alias("_block_length"))
             zrows = wholefile.parse_lines(zfiles, fmt, schema, opts, _META_COLUMNS)
-            frame = frame.unionByName(_drop_malformed(zrows, schema, opts))
+            frame = frame.unionByName(zrows)
         copies = self._copying_statuses(entries)
         if copies:
             cfiles = wholefile.read_copying_files(self.spark, copies).select(
@@ -394,10 +397,31 @@ class LogTable:
             if whole_file and fmt == "text":
                 crow = cfiles.select(F.col("content").alias(data_cols[0]), *_META_COLUMNS)
             else:
-                crow = _drop_malformed(wholefile.parse_lines(cfiles, fmt, schema, opts, _META_COLUMNS), schema, opts)
+                crow = wholefile.parse_lines(cfiles, fmt, schema, opts, _META_COLUMNS)
             frame = frame.unionByName(crow)
         return frame, data_cols
 
+    def _framed_file_errors(self, load_paths, schema: StructType, data_cols: list[str], opts: dict) -> DataFrame:
+        """Rows that fail the read with a clear error, one per kept Spark-framed file.
+
+        Spark's event-log codecs frame LZ4, Snappy and LZF data in ways Hadoop's codecs
+        of the same suffix cannot read (LZ4 even makes them allocate a huge buffer), so
+        such files are never opened: without ``ignoreCorruptFiles`` the read fails here,
+        with it they are skipped. The listing reads no file content.
+        """
+        listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                  .options(**_io_options(opts)).load(load_paths))
+        md = listed.metadataColumn("_metadata")
+        rel = P.relative_path(md.file_path, self.root)
+        bad = listed.filter(_spark_framed(md.file_name) & P.is_kept(rel))
+        message = F.concat(F.lit("cannot read Spark-framed compressed log file (use ignoreCorruptFiles to skip it): "),
+                           md.file_path)
+        values = [F.raise_error(message).cast(schema[data_cols[0]].dataType).alias(data_cols[0])]
+        values += [F.lit(None).cast(schema[c].dataType).alias(c) for c in data_cols[1:]]
+        return bad.select(*values, md.file_path.alias("_file_path"), md.file_modification_time.alias("_mtime"),
+                          md.file_size.alias("_size"), md.file_block_start.alias("_block_start"),
+                          md.file_block_length.alias("_block_length"))
+
     def _finish(self, frame: DataFrame, data_cols: list[str], zone: str, lineage, apps) -> DataFrame:
         rel = P.relative_path(F.col("_file_path"), self.root)
         out = frame.filter(P.is_kept(rel))
@@ -430,8 +454,9 @@ def _io_options(opts: dict) -> dict:
     return {k: v for k, v in opts.items() if k in keep or "." in k}
 
 
-def _drop_malformed(rows: DataFrame, schema: StructType, opts: dict) -> DataFrame:
-    return rows
+def _spark_framed(file_name) -> Column:
+    """Files compressed with Spark's own event-log framing (by suffix)."""
+    return file_name.endswith(".lz4") | file_name.endswith(".snappy") | file_name.endswith(".lzf")
 
 
 def validate_partition_spec(pairs: list) -> None:

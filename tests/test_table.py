@@ -221,3 +221,15 @@ def test_register_makes_read_only_view(spark, event_root):
     assert n == 3
     with pytest.raises(Exception):
         spark.sql("INSERT INTO test_events VALUES ('x', 'd', 'h', 'a')")
+
+
+def test_spark_framed_codec_files_fail_clearly_or_are_skipped(spark, tmp_path):
+    root = str(tmp_path / "framed")
+    # made-up bytes in Spark's LZ4 block framing: Hadoop's LZ4 codec cannot read them
+    write_file(root, "app_x.lz4", b"LZ4Block" + bytes([0x15]) + b"\x05\x00\x00\x00" * 3 + b"hello", T0)
+    write_file(root, "app_y.json", ev("Y") + "\n", T0)
+    t = LogTable.create(spark, root, "json", "`Event` STRING", time_zone="UTC")
+    with pytest.raises(Exception, match="Spark-framed"):
+        t.read().collect()
+    assert rows(t.read(ignoreCorruptFiles="true"), "Event") == [("Y",)]
+    assert files_read(t.read(ignoreCorruptFiles="true")) == 1
