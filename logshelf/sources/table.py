@@ -14,6 +14,8 @@ relative path, then the data columns plus the partition columns.
 from __future__ import annotations
 
 import json as _json
+import re
+from urllib.parse import unquote
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -372,17 +374,18 @@ class LogTable:
             # pruning cannot hide a short row or an unparsable field.
             native = native.filter(F.xxhash64(*[native[f"`{c}`"] for c in data_cols]) >= F.lit(-(1 << 63)))
         native = native.filter(~_spark_framed(md.file_name))
+        listed = self._listed_files(native)
+        self._reject_framed(listed, opts)
         limit = wholefile.split_threshold(self.spark)
-        if not whole_file:
+        zstd_files = [p for p in listed if p.endswith(".zstd")] if not whole_file else []
+        if zstd_files:
             native = native.filter(~(md.file_name.endswith(".zstd") & (md.file_size > F.lit(limit))))
         frame = native.select(*cols, *meta)
-        if not _is_true(opts.get("ignorecorruptfiles", "false")):
-            frame = frame.unionByName(self._framed_file_errors(load_paths, schema, data_cols, opts))
-        if not whole_file:
+        if zstd_files:
             zfiles = (self.spark.read.format("text").option("wholetext", "true")
-                      .option("recursiveFileLookup", "true").options(**_io_options(opts)).load(load_paths))
+                      .options(**_io_options(opts)).load([S.escape_glob(p) for p in zstd_files]))
             zmd = zfiles.metadataColumn("_metadata")
-            zfiles = zfiles.filter(zmd.file_name.endswith(".zstd") & (zmd.file_size > F.lit(limit))).select(
+            zfiles = zfiles.filter(zmd.file_size > F.lit(limit)).select(
                 F.col("value").alias("content"), zmd.file_path.alias("_file_path"),
                 zmd.file_modification_time.alias("_mtime"), zmd.file_size.alias("_size"),
                 zmd.file_block_start.alias("_block_start"), zmd.file_block_length.alias("_block_length"))
@@ -401,26 +404,36 @@ class LogTable:
             frame = frame.unionByName(crow)
         return frame, data_cols
 
-    def _framed_file_errors(self, load_paths, schema: StructType, data_cols: list[str], opts: dict) -> DataFrame:
-        """Rows that fail the read with a clear error, one per kept Spark-framed file.
+    def _listed_files(self, df: DataFrame) -> list[str]:
+        """Decoded paths of every file a scan's index listed (no second listing).
 
-        Spark's event-log codecs frame LZ4, Snappy and LZF data in ways Hadoop's codecs
-        of the same suffix cannot read (LZ4 even makes them allocate a huge buffer), so
-        such files are never opened: without ``ignoreCorruptFiles`` the read fails here,
-        with it they are skipped. The listing reads no file content.
+        The paths cross from the JVM in one joined string, not one call per file.
         """
-        listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                  .options(**_io_options(opts)).load(load_paths))
-        md = listed.metadataColumn("_metadata")
-        rel = P.relative_path(md.file_path, self.root)
-        bad = listed.filter(_spark_framed(md.file_name) & P.is_kept(rel))
-        message = F.concat(F.lit("cannot read Spark-framed compressed log file (use ignoreCorruptFiles to skip it): "),
-                           md.file_path)
-        values = [F.raise_error(message).cast(schema[data_cols[0]].dataType).alias(data_cols[0])]
-        values += [F.lit(None).cast(schema[c].dataType).alias(c) for c in data_cols[1:]]
-        return bad.select(*values, md.file_path.alias("_file_path"), md.file_modification_time.alias("_mtime"),
-                          md.file_size.alias("_size"), md.file_block_start.alias("_block_start"),
-                          md.file_block_length.alias("_block_length"))
+        files = df._jdf.inputFiles()
+        if len(files) == 0:
+            return []
+        joined = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\u0000", files)
+        return [unquote(p) for p in joined.split("\u0000")]
+
+    def _reject_framed(self, listed: list[str], opts: dict) -> None:
+        """Fail clearly on kept files in Spark's own LZ4/Snappy/LZF event-log framing.
+
+        Hadoop's codecs of those suffixes cannot read Spark's framing (LZ4 even makes
+        them allocate a huge buffer), so such files are never opened; with
+        ``ignoreCorruptFiles`` they are skipped instead.
+        """
+        if _is_true(opts.get("ignorecorruptfiles", "false")):
+            return
+        framed = [p for p in listed if p.endswith((".lz4", ".snappy", ".lzf"))]
+        if not framed:
+            return
+        base = P.root_path_string(self.root)
+        rels = [(re.sub(r"^[^:/]+:(//[^/]*)?", "", p)[len(base) + 1:], p) for p in framed]
+        kept = (self.spark.createDataFrame(rels, "rel string, path string")
+                .filter(P.is_kept(F.col("rel"))).limit(3).collect())
+        if kept:
+            raise S.LogTableError("cannot read Spark-framed compressed log files (use ignoreCorruptFiles to skip "
+                                  "them): " + ", ".join(r.path for r in kept))
 
     def _finish(self, frame: DataFrame, data_cols: list[str], zone: str, lineage, apps) -> DataFrame:
         rel = P.relative_path(F.col("_file_path"), self.root)
