@@ -454,6 +454,26 @@ class LogTable:
             out = out.filter(apps)
         return out
 
+    def read_in_flight(self, lineage: bool | str = False) -> DataFrame:
+        """Rows of the in-flight copies (``*._COPYING_``) only, in the shape of ``read()``.
+
+        Spark's file stream source never lists such files; incremental jobs add them
+        with this read.
+        """
+        zone = check_time_zone(self.spark, self.time_zone)
+        schema = self.data_schema
+        copies = self._copying_statuses(None) if self.root_exists() and self.format != "tfile" else []
+        if not copies:
+            return self._empty(lineage)
+        opts = self._reader_options(dict(self.options))
+        data_cols = [f.name for f in schema.fields]
+        cfiles = wholefile.read_copying_files(self.spark, copies).select(
+            "content", F.col("file_path").alias("_file_path"), F.col("file_modification_time").alias("_mtime"),
+            F.col("file_size").alias("_size"), F.col("file_block_start").alias("_block_start"),
+            F.col("file_block_length").alias("_block_length"))
+        frame = wholefile.parse_lines(cfiles, self.format, schema, opts, _META_COLUMNS)
+        return self._finish(frame, data_cols, zone, lineage, None)
+
     # ------------------------------------------------------------------ SQL
     def register(self, name: str, **options) -> DataFrame:
         """Expose the logs to SQL as a read-only temporary view named ``name``."""

@@ -4,7 +4,9 @@ A file stream over the event-log directory reads each new file once, in
 modification-time order. Every micro-batch writes its task rows, and the paths it
 read, to folders named by batch id; a replayed batch overwrites its own folders, and
 paths already recorded by an earlier batch are skipped, so a file whose time is merely
-touched is never read twice, even after the stream's own seen-file memory expires. A
+touched is never read twice, even after the stream's own seen-file memory expires.
+In-flight copies (``._COPYING_``), which the file stream never lists, are added by
+each batch the first time it sees them. A
 stopped job restarted on the same checkpoint resumes after the last committed batch.
 The task table is then one row per task, the copy from the latest file winning.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logshelf.operators import tasks as TK
+from logshelf.sources.table import LogTable
 from logshelf.streaming.streams import log_stream
 
 TASK_ROWS = "tasks"
@@ -38,9 +41,12 @@ def start_ingest(spark: SparkSession, root: str, target: str, checkpoint: str, z
     records = TK.task_records(events)
     files_dir = os.path.join(target, READ_FILES)
     rows_dir = os.path.join(target, TASK_ROWS)
+    table = LogTable.create(spark, root, "json", TK.TASK_SCHEMA, False, zone)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch
+        # In-flight copies are invisible to the file stream; each batch adds those not yet read.
+        copies = TK.task_records(table.read_in_flight(lineage=True)).select(*batch.columns)
+        fresh = batch.unionByName(copies)
         if _exists(spark, files_dir):
             seen = (spark.read.schema("source_path STRING, batch BIGINT").parquet(files_dir)
                     .filter(F.col("batch") != batch_id).select("source_path"))
