@@ -53,9 +53,12 @@ def partition_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_time_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partitions of each valid catalog table's kept files, in the table's own zone."""
+    """Partitions of each catalog table's kept files in the table's own zone.
+
+    Tables with an unknown format or an empty or unknown zone give no rows.
+    """
     roots = read_table(spark, tables_dir, "log_roots")
-    return L.partition_time_by_table(listing(spark, tables_dir), catalog.valid_entries(spark, roots))
+    return L.partition_time_by_table(listing(spark, tables_dir), catalog.zoned_entries(spark, roots))
 
 
 def list_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ def test_partition_time_zone_uses_each_tables_zone(spark, data_dir):
     df = LS.partition_time_zone(spark, os.path.join(data_dir, "sf0.01"))
     tables = {r.table_name for r in df.select("table_name").distinct().collect()}
     assert "bad_zone" not in tables and "blank_zone" not in tables and "bad_format" not in tables
+    assert {"reserved_name", "text_with_schema", "spark_events"} <= tables
     by = {(r.table_name, r.file_id): (r.dt, r.hour) for r in df.collect()}
     for (table, fid), (d, h) in by.items():
         if table == "spark_events_p8":
