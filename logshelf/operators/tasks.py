@@ -136,7 +136,8 @@ def gc_pressure_stages(tasks: DataFrame, min_run_ms: int = 60000, min_share: flo
                        limit: int = 100) -> DataFrame:
     """Stage attempts whose tasks spent a large share of run time in garbage collection."""
     stages = _stage_attempts(tasks, _sum0("run_ms", "run_ms"), _sum0("gc_ms", "gc_ms"))
-    stages = stages.withColumn("gc_share", F.col("gc_ms").cast("double") / F.col("run_ms").cast("double"))
+    share = F.col("gc_ms").cast("double") / F.col("run_ms").cast("double")
+    stages = stages.withColumn("gc_share", F.when(F.col("run_ms") > 0, share))
     return (stages.filter((F.col("run_ms") >= min_run_ms) & (F.col("gc_share") >= min_share))
             .orderBy(F.desc("gc_share"), "app_id", "stage_id", "stage_attempt_id").limit(limit))
 
