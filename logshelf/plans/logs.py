@@ -7,6 +7,7 @@ matching operator. ``zone`` is the partition time zone (None: the session zone).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logshelf.operators import containers as CT
 from logshelf.operators import text as TX
@@ -80,3 +81,13 @@ def container_log_sizes(spark: SparkSession, root: str, zone: str | None = None)
 
 def container_error_lines(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     return CT.container_error_lines(tfile_entries(spark, root, zone))
+
+
+def log_template_mining(spark: SparkSession, worker_root: str, container_root: str,
+                        zone: str | None = None) -> DataFrame:
+    """Message templates over worker log lines and aggregated container log lines."""
+    worker = text_lines(spark, worker_root, zone).select("app_id", F.lit("worker").alias("source"), "value")
+    entries = tfile_entries(spark, container_root, zone).filter(F.col("key").startswith(CT.CONTAINER_PREFIX))
+    container = entries.select("app_id", F.lit("container").alias("source"),
+                               F.explode(F.split("value", "\n")).alias("value"))
+    return TX.log_templates(worker.unionByName(container))
