@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logshelf.operators import apps as AP
 from logshelf.operators import eventlog as E
+from logshelf.operators import models as MD
 from logshelf.operators import records as R
 from logshelf.operators import tasks as TK
 from logshelf.sources.table import LogTable
@@ -225,3 +226,12 @@ def valid_json_records(spark: SparkSession, root: str, zone: str | None = None)
     """The lines that are well-formed JSON records, passed on unchanged."""
     valid, _ = R.split_malformed(raw_lines(spark, root, zone))
     return valid
+
+
+# ---------------------------------------------------------------- learned reports
+def job_failure_classifier(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return MD.job_failure_classifier(read_events(spark, root, MD.FEATURE_SCHEMA, zone))
+
+
+def stage_duration_forecast(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return MD.stage_duration_forecast(read_events(spark, root, MD.FEATURE_SCHEMA, zone))
