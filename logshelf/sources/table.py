@@ -33,6 +33,8 @@ _FIXED = {"logdir": "root", "fileformat": "format", "inferschema": "infer_schema
 _ZONE_OPTION = "partitiontimezone"
 _HADOOP_PREFIX = "hadoop."
 _META_COLUMNS = ["_file_path", "_mtime", "_size", "_block_start", "_block_length"]
+# Paths fetched from a scan's file index per JVM call.
+_LIST_CHUNK = 100_000
 
 
 def _lower_keys(options: dict | None) -> dict:
@@ -407,13 +409,16 @@ class LogTable:
     def _listed_files(self, df: DataFrame) -> list[str]:
         """Decoded paths of every file a scan's index listed (no second listing).
 
-        The paths cross from the JVM in one joined string, not one call per file.
+        The paths cross from the JVM as joined strings of at most ``_LIST_CHUNK`` paths,
+        not one call per file.
         """
         files = df._jdf.inputFiles()
-        if len(files) == 0:
-            return []
-        joined = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\u0000", files)
-        return [unquote(p) for p in joined.split("\u0000")]
+        join = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join
+        out: list[str] = []
+        for start in range(0, len(files), _LIST_CHUNK):
+            joined = join("\u0000", files[start:start + _LIST_CHUNK])
+            out.extend(unquote(p) for p in joined.split("\u0000"))
+        return out
 
     def _reject_framed(self, listed: list[str], opts: dict) -> None:
         """Fail clearly on kept files in Spark's own LZ4/Snappy/LZF event-log framing.
