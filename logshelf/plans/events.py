@@ -99,11 +99,21 @@ TASK_TABLE_SCHEMA = (
 
 
 def read_task_table(spark: SparkSession, target: str) -> DataFrame:
-    """The written task table; dt and app_id stay strings (no partition type guessing)."""
+    """The written task table; dt and app_id stay strings (no partition type guessing).
+
+    The data files are named through a glob: Spark's directory listing skips folders
+    whose names end in ``._COPYING_``, which an ``app_id=`` folder may do.
+    """
     cols = ["app_id", "dt", "stage_id", "stage_attempt_id", "task_id", "executor_id", "host", "launch_time",
             "finish_time", "reason", "run_ms", "deserialize_ms", "gc_ms", "input_bytes", "shuffle_read_bytes",
             "shuffle_write_bytes", "output_bytes", "disk_spilled_bytes"]
-    return spark.read.schema(TASK_TABLE_SCHEMA).option("basePath", target).parquet(target).select(*cols)
+    files = target.rstrip("/") + "/dt=*/app_id=*/*.parquet"
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(files)
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found is None or len(found) == 0:
+        return spark.createDataFrame([], TASK_TABLE_SCHEMA).select(*cols)
+    return spark.read.schema(TASK_TABLE_SCHEMA).option("basePath", target).parquet(files).select(*cols)
 
 
 def task_failure_reasons(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:

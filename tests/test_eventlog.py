@@ -124,3 +124,14 @@ def test_critical_path_longest_chain(spark):
         done(3, [1, 2, 9], 400, 410), done(3, [1, 2, 9], 400, 420, 1), start(2, []), start(3, [7])]]
     out = {r.job_id: (r.depth, r.critical_ms) for r in AP.stage_critical_path(events_df(spark, AP.STAGE_INFO_SCHEMA, recs)).collect()}
     assert out == {1: (3, 100 + 300 + 20), 2: (0, 0), 3: (1, 0)}
+
+
+def test_task_table_keeps_in_flight_app_partitions(spark, tmp_path):
+    from logshelf.plans import events as EV
+    root = tmp_path / "logs"
+    root.mkdir()
+    line = json.dumps(task(1, 0, 7, 100)) + "\n"
+    (root / "app_a.json._COPYING_").write_text(line)
+    (root / "app_b.json").write_text(line)
+    table = EV.write_task_table(spark, str(root), str(tmp_path / "table"), "UTC")
+    assert sorted(r.app_id for r in table.collect()) == ["app_a.json._COPYING_", "app_b.json"]
