@@ -73,8 +73,3 @@ def check_time_zone(spark: SparkSession, zone: str | None) -> str:
     if not _CHECKED[key]:
         raise InvalidTimeZone(f"invalid partition time zone: {zone!r}")
     return zone
-
-
-def epoch_millis_to_timestamp(col: Column) -> Column:
-    """Epoch milliseconds as a timestamp (an instant, shown in the session zone)."""
-    return F.timestamp_millis(col)
