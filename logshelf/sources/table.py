@@ -35,6 +35,8 @@ _HADOOP_PREFIX = "hadoop."
 _META_COLUMNS = ["_file_path", "_mtime", "_size", "_block_start", "_block_length"]
 # Paths fetched from a scan's file index per JVM call.
 _LIST_CHUNK = 100_000
+# Directory levels searched for in-flight copies; only a symbolic-link cycle goes deeper.
+_MAX_DEPTH = 256
 
 
 def _lower_keys(options: dict | None) -> dict:
@@ -211,7 +213,7 @@ class LogTable:
         found = []
         for start in starts:
             level = start
-            while True:
+            for _ in range(_MAX_DEPTH):
                 entries_here = fs.globStatus(jvm.org.apache.hadoop.fs.Path(level))
                 if entries_here is None or len(entries_here) == 0:
                     break
