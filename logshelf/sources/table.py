@@ -300,14 +300,20 @@ class LogTable:
 
     # ------------------------------------------------------------------ reading
     def _merged_options(self, per_read: dict) -> dict:
+        """Table options overlaid with per-read ones (keys case-insensitive).
+
+        A read may restate the root, format, inference flag or schema, but not change them.
+        """
         opts = dict(self.options)
         for key, value in _lower_keys(per_read).items():
             if key in _FIXED:
                 current = getattr(self, _FIXED[key])
-                same = (str(value).lower() == str(current).lower()) if key != "schema" else (
-                    S.is_blank(value) and S.is_blank(current) or (value or "").strip() == (current or "").strip())
-                if key == "fileformat":
+                if key == "schema":
+                    same = (value or "").strip() == (current or "").strip()
+                elif key == "fileformat":
                     same = S.normalize_format(value) == self.format
+                else:
+                    same = str(value).lower() == str(current).lower()
                 if not same:
                     raise S.LogTableError(f"option {key} is fixed by the table and cannot change per read")
                 continue
@@ -363,8 +369,7 @@ class LogTable:
     def _native_frame(self, load_paths, schema: StructType, opts: dict, entries):
         fmt = self.format
         data_cols = [f.name for f in schema.fields]
-        spark_fmt = fmt
-        reader = self.spark.read.format(spark_fmt).options(**opts).option("recursiveFileLookup", "true")
+        reader = self.spark.read.format(fmt).options(**opts).option("recursiveFileLookup", "true")
         native = reader.schema(schema).load(load_paths)
         md = native.metadataColumn("_metadata")
         cols = [native[f"`{c}`"].alias(c) for c in data_cols]
