@@ -233,3 +233,15 @@ def test_spark_framed_codec_files_fail_clearly_or_are_skipped(spark, tmp_path):
         t.read().collect()
     assert rows(t.read(ignoreCorruptFiles="true"), "Event") == [("Y",)]
     assert files_read(t.read(ignoreCorruptFiles="true")) == 1
+
+
+def test_apps_predicate_loads_only_matching_entries(spark, event_root):
+    t = LogTable.create(spark, event_root, "json", "`Event` STRING", time_zone="UTC")
+    chosen = (F.col("app_id") == "app_b") | F.col("app_id").startswith("app d")
+    entries = sorted(t._selected_entries(chosen))
+    assert entries == ["app d+e", "eventlog_v2_app_b"]
+    df = t.read(apps=chosen)
+    from urllib.parse import unquote
+    listed = sorted({unquote(p).split("/events/")[1].split("/")[0] for p in df.inputFiles()})
+    assert listed == ["app d+e", "eventlog_v2_app_b"]
+    assert sorted(r.app_id for r in df.select("app_id").distinct().collect()) == ["app d+e", "app_b"]
