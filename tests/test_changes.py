@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from logshelf.operators import changes as C
 
+# Listings and change feeds below are made up for the tests.
 BASE = dt.datetime(2026, 9, 1)
 
 
 def simulate(files, changes):
-    """Apply changes one by one, in change-time order (a plain reference model)."""
+    """Apply changes one by one, in change-time order (a plain sequential model)."""
     state = {fid: {"root": r, "path": p, "t": t} for fid, r, p, t in files}
     copies = []
     seen = set()

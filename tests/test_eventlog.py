@@ -8,6 +8,8 @@ from logshelf.operators import apps as AP
 from logshelf.operators import eventlog as E
 from logshelf.operators import tasks as TK
 
+# Event records below are made up for the tests.
+
 
 def events_df(spark, schema, records):
     """Event records (app_id, dt, record dict) parsed with ``schema``, as a table read gives them."""

@@ -5,6 +5,9 @@ from logshelf.operators import eventlog as E
 from logshelf.sources.table import LogTable
 
 
+# Event records below are made up for the tests.
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString() + df._sc._jvm.PythonSQLUtils.explainString(
         df._jdf.queryExecution(), "formatted")

@@ -7,6 +7,7 @@ from logshelf.plans import streams as PS
 from logshelf.operators import tasks as TK
 from logshelf.streaming import ingest as IN
 
+# Event logs below are made up for the tests.
 T0 = 1_788_000_000_000
 HOUR = 3_600_000
 

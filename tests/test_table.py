@@ -12,6 +12,7 @@ from logshelf.sources.table import LogTable
 
 HOUR = 3_600_000
 T0 = 1_788_000_000_000  # 2026-08-29T10:40:00Z
+# Log files below, malformed lines and junk bytes included, are made up for the tests.
 
 
 def ev(kind, **fields):

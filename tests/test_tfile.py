@@ -7,6 +7,7 @@ from conftest import write_file
 from logshelf.sources.table import LogTable
 from logshelf.sources.tfile import TFileError, decode_entries
 
+# Entries and the junk file below are made up for the tests.
 VALUES = [b"", b" ", b"\t\n  ", b"LogType:stdout\nLogLength:5\nLogContents:\nhello\n",
           ("x" * 150_000).encode(), "café ☃".encode(), b"bad \xff\xfe utf8"]
 
