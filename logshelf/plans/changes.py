@@ -1,22 +1,21 @@
 """Keeping listing-derived tables current as file changes are reported.
 
 The listing (``log_files``) and the change feed (``file_changes``) are Parquet tables
-in ``tables_dir``. Derived tables live under a ``target`` folder as numbered
-versions (``v0``, ``v1``, ...): each merge writes the next version from the previous
-one and the changed keys only, so a reader always sees a complete version and a
-failed merge leaves the last good one in place.
+in ``tables_dir``. Derived tables live under a ``target`` folder as numbered versions
+(``version=<n>``): each merge writes the next version from the previous one and the
+changed keys only, so a reader always sees a complete version and a failed merge
+leaves the last good one in place.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators import changes as C
 from logshelf.operators import listing as L
 from logshelf.plans.listing import SPARK_EVENTS_ROOT, listing, read_table
+from logshelf.sources import versions
 
 
 def file_listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,22 +29,24 @@ def _observed_cuts(changes: DataFrame, batches: int) -> list:
     return sorted(set(int(c) for c in cuts))
 
 
-def _write_version(df: DataFrame, target: str, version: int) -> DataFrame:
-    path = os.path.join(target, f"v{version}")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _merge_in_batches(spark: SparkSession, tables_dir: str, target: str, derive, keys: list[str],
                       batches: int) -> DataFrame:
+    """Merge reported changes into the table at ``target``, batch by batch in observed order.
+
+    The table starts from its latest version, or from the listing when it has none.
+    Each batch writes the next version; changes already merged change nothing.
+    """
     files = listing(spark, tables_dir)
     changes = read_table(spark, tables_dir, "file_changes")
-    files_now = files.select("root_dir", "rel_path", "modified_at")
-    current = _write_version(derive(files_now), target, 0)
-    for n, cut in enumerate(_observed_cuts(changes, batches), start=1):
+    existing = versions.latest(spark, target)
+    if existing is None:
+        current = spark.read.parquet(versions.write(derive(files.select("root_dir", "rel_path", "modified_at")), target))
+    else:
+        current = spark.read.parquet(existing)
+    for cut in _observed_cuts(changes, batches):
         seen = changes.filter(F.unix_micros("observed_at") <= cut)
         fresh = derive(C.apply_changes(files, seen))
-        current = _write_version(C.merge_by_key(current, fresh, keys), target, n)
+        current = spark.read.parquet(versions.write(C.merge_by_key(current, fresh, keys), target))
     return current
 
 

@@ -15,6 +15,7 @@ from logshelf.operators import eventlog as E
 from logshelf.operators import models as MD
 from logshelf.operators import records as R
 from logshelf.operators import tasks as TK
+from logshelf.sources import versions
 from logshelf.sources.table import LogTable
 
 
@@ -79,15 +80,13 @@ def task_table(spark: SparkSession, root: str, zone: str | None = None) -> DataF
 
 
 def write_task_table(spark: SparkSession, root: str, target: str, zone: str | None = None) -> DataFrame:
-    """Write the task table as Parquet partitioned by dt and app_id, replacing what is there.
+    """Write the task table as the next version under ``target``, partitioned by dt and app_id.
 
-    Dynamic partition overwrite replaces only the (dt, app_id) partitions present in
-    this run, so re-running never duplicates rows and leaves other partitions alone.
+    Each run adds a complete new version and the table is the latest one, so re-running
+    replaces the rows instead of duplicating them, and nothing already there is deleted.
     """
-    table = task_table(spark, root, zone)
-    (table.repartition("dt", "app_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "app_id").parquet(target))
-    return read_task_table(spark, target)
+    table = task_table(spark, root, zone).repartition("dt", "app_id")
+    return read_task_table(spark, versions.write(table, target, ["dt", "app_id"]))
 
 
 TASK_TABLE_SCHEMA = (
@@ -99,7 +98,8 @@ TASK_TABLE_SCHEMA = (
 
 
 def read_task_table(spark: SparkSession, target: str) -> DataFrame:
-    """The written task table; dt and app_id stay strings (no partition type guessing).
+    """The task table at ``target`` (a table folder, read at its latest version, or one
+    version's folder); dt and app_id stay strings (no partition type guessing).
 
     The data files are named through a glob: Spark's directory listing skips folders
     whose names end in ``._COPYING_``, which an ``app_id=`` folder may do.
@@ -107,6 +107,7 @@ def read_task_table(spark: SparkSession, target: str) -> DataFrame:
     cols = ["app_id", "dt", "stage_id", "stage_attempt_id", "task_id", "executor_id", "host", "launch_time",
             "finish_time", "reason", "run_ms", "deserialize_ms", "gc_ms", "input_bytes", "shuffle_read_bytes",
             "shuffle_write_bytes", "output_bytes", "disk_spilled_bytes"]
+    target = versions.latest(spark, target) or target
     files = target.rstrip("/") + "/dt=*/app_id=*/*.parquet"
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(files)
@@ -219,8 +220,8 @@ def quarantine_malformed_json(spark: SparkSession, roots: dict, target: str | No
     """Quarantine rows of malformed JSON lines from several log roots.
 
     ``roots`` maps the root name to report (for example its configured directory)
-    to the path to read. With ``target``, the quarantine table is written there as
-    Parquet (replacing an earlier run) and read back.
+    to the path to read. With ``target``, the quarantine table is written there as the
+    next Parquet version and read back.
     """
     parts = [R.quarantine(raw_lines(spark, path, zone), name) for name, path in roots.items()]
     out = parts[0]
@@ -228,8 +229,7 @@ def quarantine_malformed_json(spark: SparkSession, roots: dict, target: str | No
         out = out.unionByName(p)
     if target is None:
         return out
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(versions.write(out, target))
 
 
 def valid_json_records(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
