@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame reports over log records, file listings and file changes."""
