@@ -258,3 +258,18 @@ def test_multiline_json_and_hadoop_option_prefix(spark, tmp_path):
     per_line = LogTable.create(spark, root, "json", "`ts` STRING, `level` STRING, `value` STRING").read()
     assert per_line.count() == 5 and per_line.filter("value IS NOT NULL").count() == 0
     assert _lower_keys({"hadoop.fs.s3a.endpoint": "x", "MultiLine": True}) == {"fs.s3a.endpoint": "x", "multiline": "true"}
+
+
+def test_zstd_file_over_split_size_under_default_settings(spark, tmp_path):
+    import random
+    root = str(tmp_path / "bigz")
+    rng = random.Random(11)
+    lines = [json.dumps({"Event": "E", "i": i, "pad": "".join("%032x" % rng.getrandbits(128) for _ in range(4))})
+             for i in range(80000)]
+    cctx = zstandard.ZstdCompressor(level=1)
+    frames = b"".join(cctx.compress(("\n".join(lines[i:i + 50]) + "\n").encode()) for i in range(0, len(lines), 50))
+    path = write_file(root, "eventlog_v2_big/events_1_big.zstd", frames, T0)
+    assert os.path.getsize(path) > 4 * 1024 * 1024
+    df = LogTable.create(spark, root, "json", "`Event` STRING, i INT").read()
+    got = df.groupBy().agg({"i": "count"}).first()[0], df.select("i").distinct().count()
+    assert got == (80000, 80000)
