@@ -273,3 +273,13 @@ def test_zstd_file_over_split_size_under_default_settings(spark, tmp_path):
     df = LogTable.create(spark, root, "json", "`Event` STRING, i INT").read()
     got = df.groupBy().agg({"i": "count"}).first()[0], df.select("i").distinct().count()
     assert got == (80000, 80000)
+
+
+def test_csv_inference_takes_names_from_headers(spark, tmp_path):
+    root = str(tmp_path / "csvinf")
+    write_file(root, "a/1.csv", "name,age,score\nann,31,9.5\nbob,40,7.25\n", T0)
+    write_file(root, "b/2.csv", "name,age,score\ncid,22,8.0\n", T0)
+    t = LogTable.create(spark, root, "csv", infer_schema=True, options={"header": "true"})
+    assert [(f.name, f.dataType.simpleString()) for f in t.data_schema.fields] == [
+        ("name", "string"), ("age", "int"), ("score", "double")]
+    assert rows(t.read(), "name", "age", "app_id") == [("ann", 31, "a"), ("bob", 40, "a"), ("cid", 22, "b")]
