@@ -44,11 +44,12 @@ def _bytes(text: str) -> int:
 
 
 def content_lines(content: Column) -> Column:
-    """Array of (pos, line) structs: a file's lines without terminators.
+    """A file's lines, without terminators, as an array of strings.
 
-    As with Hadoop's line reader, a final terminator adds no empty line.
+    As with Hadoop's line reader, a final terminator adds no empty line (``\\z`` is the
+    very end of the text; ``$`` would also match before a last line break).
     """
-    trimmed = F.regexp_replace(content, "(\r\n|\r|\n)$", "")
+    trimmed = F.regexp_replace(content, "(\r\n|\r|\n)\\z", "")
     parts = F.split(trimmed, LINE_BREAK_RE)
     return F.when(content == "", F.array().cast("array<string>")).otherwise(parts)
 

@@ -283,3 +283,13 @@ def test_csv_inference_takes_names_from_headers(spark, tmp_path):
     assert [(f.name, f.dataType.simpleString()) for f in t.data_schema.fields] == [
         ("name", "string"), ("age", "int"), ("score", "double")]
     assert rows(t.read(), "name", "age", "app_id") == [("ann", 31, "a"), ("bob", 40, "a"), ("cid", 22, "b")]
+
+
+def test_whole_file_lines_match_the_line_reader(spark):
+    from pyspark.sql import functions as F
+
+    from logshelf.sources.wholefile import content_lines
+    cases = ["a\n\n", "a\r\nb", "", "\n", "a\rb\n", "x\n\n\ny"]
+    df = spark.createDataFrame([(c,) for c in cases], "c string")
+    got = [r.lines for r in df.select(content_lines(F.col("c")).alias("lines")).collect()]
+    assert got == [["a", ""], ["a", "b"], [], [""], ["a", "b"], ["x", "", "", "y"]]
