@@ -7,10 +7,10 @@ window, so edges are handled as paths from the start: consecutive windows that s
 minimizers, so they always lie on paths of the same name.
 
 1. One row per path is sent to its name's partition; names that occur once are unique text and end there.
-2. Where all paths of a name hold the same words, the path doesn't branch: one join with the name's
-   first source coordinate settles all of its windows at once.
-3. Only branching paths, at the ends of copied passages, are opened into single windows, each of which is
-   joined with its own first coordinate.
+2. Paths that hold the same words are compacted into one: a join with its first source coordinate settles all
+   windows of the other copies at once.
+3. Only where different paths share a name, at the ends of copied passages, is one copy of each opened into single
+   windows, which are joined with their own first coordinates.
 """
 
 from __future__ import annotations
@@ -150,10 +150,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated = found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
     shared = scratch.save(found.join(repeated, "name"), "shared-paths")
 
-    names = shared.groupBy("name").agg(F.min(F.struct("id", "copy", "start")).alias("first"),
-                                       (F.min("content") != F.max("content")).alias("branches"))
-    straight = _later(shared, names.filter("not branches"), ["name"]).select("id", "copy", "start", "more")
-    opened = shared.join(names.filter("branches").select("name"), "name").groupBy("id", "copy").agg(
+    # Of paths with equal words all but the first are copies as a whole.
+    firsts = scratch.save(shared.groupBy("name", "content").agg(
+        F.min(F.struct("id", "copy", "start")).alias("first"), F.min("more").alias("more")), "distinct-paths")
+    straight = _later(shared, firsts.drop("more"), ["name", "content"]).select("id", "copy", "start", "more")
+    branching = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
+    opened = firsts.join(branching, "name").select("first.*", "more").groupBy("id", "copy").agg(
         F.collect_list(F.struct("start", "more")).alias("spans"))
     windows = scratch.save(
         _with_spans(texts, opened).select("id", "copy", "text", "spans").mapInArrow(
@@ -163,6 +165,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     single = _later(windows, first, ["name", "content"]).select("id", "copy", "start", F.lit(0).alias("more"))
     spans = scratch.save(straight.union(single).groupBy("id", "copy").agg(
         F.collect_list(F.struct("start", "more")).alias("spans")), "repeated-spans")
+    for table in (shared, firsts, windows):
+        scratch.drop(table)
 
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         rows = [cut_passages(t, s, window) for t, s in zip(text.to_pylist(), spans.to_pylist())]
