@@ -14,7 +14,9 @@ from collections.abc import Callable
 import numpy as np
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_CACHED_CHUNKS = 500_000
+# A plain word with signs behind it. Split patterns part the two unless there is an apostrophe.
+_WORD_AND_SIGNS = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+_CACHED_CHUNKS = 800_000
 _CACHED_CHARS = 64
 
 
@@ -32,7 +34,11 @@ class ChunkEncoder(dict):
     def __missing__(self, chunk: str) -> bytes:
         # Keys leave out a chunk's leading space. A text's first chunk has none, and is marked by a line break,
         # with which no other chunk starts.
-        ids = array("i", self._encode(chunk[1:] if chunk[0] == "\n" else " " + chunk)).tobytes()
+        parts = _WORD_AND_SIGNS.fullmatch(chunk)
+        if parts:
+            ids = self[parts[1]] + self["\n" + parts[2]]
+        else:
+            ids = array("i", self._encode(chunk[1:] if chunk[0] == "\n" else " " + chunk)).tobytes()
         if len(chunk) <= _CACHED_CHARS:
             if len(self) >= _CACHED_CHUNKS:
                 self.clear()

@@ -51,9 +51,11 @@ def _encoder(definition: str) -> ChunkEncoder:
     model, letters = tokenizer.model, _byte_letters()
 
     def encode(chunk: str) -> list[int]:
-        # A plain word is one piece for every split pattern, so it can go to the model directly.
+        # A plain word is one piece for the tokenizer's split pattern, so it can go to the model directly.
         if _PLAIN_WORD.fullmatch(chunk):
-            return [t.id for t in model.tokenize(chunk.encode().decode("latin-1").translate(letters))]
+            piece = chunk.replace(" ", letters[0x20]) if chunk.isascii() else chunk.encode().decode(
+                "latin-1").translate(letters)
+            return [t.id for t in model.tokenize(piece)]
         return tokenizer.encode(chunk, add_special_tokens=False).ids
 
     return ChunkEncoder(encode)
