@@ -221,10 +221,10 @@ def latest_environment(events: DataFrame) -> DataFrame:
     """Per application, the properties of its environment record from the latest file.
 
     Within a file the last record wins; ``file_modified_at``, ``source_path``,
-    ``block_start`` and ``scan_order`` (lineage columns of the read) order them.
+    ``split_start`` and ``scan_order`` (lineage columns of the read) order them.
     """
     env = events.filter(F.col("Event") == ENVIRONMENT_UPDATE)
-    order = F.struct("file_modified_at", "source_path", "block_start", "scan_order")
+    order = F.struct("file_modified_at", "source_path", "split_start", "scan_order")
     return env.groupBy("app_id").agg(F.max_by(F.col("`Spark Properties`"), order).alias("props"))
 
 

@@ -17,8 +17,15 @@ def is_blank(line: Column) -> Column:
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the whole line is exactly one JSON object."""
-    return line.rlike(r"^\s*\{") & F.try_parse_json(line).isNotNull()
+    """True when the whole line is exactly one JSON object.
+
+    The line is parsed as the only element of an array. Behind the array stands the line's hash, which is lost
+    if anything in the line ends the array early.
+    """
+    mark = F.xxhash64(line)
+    wrapped = F.from_json(F.concat(F.lit('{"r":['), line, F.lit('],"z":'), mark.cast("string"), F.lit("}")),
+                          "r array<string>, z bigint")
+    return F.coalesce(line.rlike(r"^\s*\{") & (wrapped["z"] == mark) & (F.size(wrapped["r"]) == 1), F.lit(False))
 
 
 def dedup_records(lines: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ TASK_COLUMNS = [
 def task_records(events: DataFrame) -> DataFrame:
     """One flat, typed row per ``TaskEnd`` record (copies kept), plus app_id and dt.
 
-    Any lineage columns of the read (``file_modified_at``, ``block_start``,
+    Any lineage columns of the read (``file_modified_at``, ``split_start``,
     ``scan_order``) are carried along.
     """
     m = "Task Metrics."
@@ -70,7 +70,7 @@ def task_records(events: DataFrame) -> DataFrame:
         field(m + "Memory Bytes Spilled").alias("memory_spilled_bytes"),
         field(m + "Disk Bytes Spilled").alias("disk_spilled_bytes"),
     ]
-    lineage = [c for c in ("file_modified_at", "source_path", "block_start", "scan_order") if c in events.columns]
+    lineage = [c for c in ("file_modified_at", "source_path", "split_start", "scan_order") if c in events.columns]
     return events.filter(F.col("Event") == TASK_END).select("app_id", "dt", *cols, *lineage)
 
 
@@ -81,7 +81,7 @@ def distinct_tasks(records: DataFrame) -> DataFrame:
     position in it) decides. Needs the lineage columns when copies may differ.
     """
     value_cols = [c for c in TASK_COLUMNS if c not in ("stage_id", "stage_attempt_id", "task_id")] + ["dt"]
-    order_cols = [c for c in ("file_modified_at", "source_path", "block_start", "scan_order") if c in records.columns]
+    order_cols = [c for c in ("file_modified_at", "source_path", "split_start", "scan_order") if c in records.columns]
     order = F.struct(*order_cols) if order_cols else F.lit(0)
     latest = F.max_by(F.struct(*value_cols), order).alias("_t")
     return records.groupBy(*TASK_KEY).agg(latest).select(*TASK_KEY, "_t.*")

@@ -9,7 +9,8 @@ schema in any letter case.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, DataType, DoubleType, IntegralType, LongType, NullType, NumericType, StringType, StructField, StructType)
 
 FORMATS = ("json", "csv", "text", "tfile")
 SCHEMA_FORMATS = ("json", "csv")
@@ -116,3 +117,22 @@ def escape_glob(path: str) -> str:
             out.append("\\")
         out.append(ch)
     return "".join(out)
+
+
+def widest_type(a: DataType, b: DataType) -> DataType:
+    """The type that holds values of both: numbers widen, structs and arrays merge, other conflicts are text."""
+    if a == b or isinstance(b, NullType):
+        return a
+    if isinstance(a, NullType):
+        return b
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        types = {f.name: f.dataType for f in a.fields}
+        for f in b.fields:
+            types[f.name] = widest_type(types[f.name], f.dataType) if f.name in types else f.dataType
+        return StructType([StructField(name, kind) for name, kind in types.items()])
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        return ArrayType(widest_type(a.elementType, b.elementType))
+    if isinstance(a, NumericType) and isinstance(b, NumericType):
+        whole = isinstance(a, IntegralType) and isinstance(b, IntegralType)
+        return LongType() if whole else DoubleType()
+    return StringType()

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json as _json
 import re
+from functools import reduce
 from urllib.parse import unquote
 from dataclasses import dataclass, field, replace
 
@@ -154,15 +155,13 @@ class LogTable:
             schemas.append(self._infer_whole(rest, opts))
         if len(schemas) == 1:
             return schemas[0]
-        merged: dict[str, StructField] = {}
-        for sch in schemas:
-            if sch == S.DEFAULT_SCHEMA:
-                continue
-            for f in sch.fields:
-                merged.setdefault(f.name, f)
-        if not merged:
+        known = [sch for sch in schemas if sch != S.DEFAULT_SCHEMA]
+        if not known:
             return S.DEFAULT_SCHEMA
-        return S.check_no_reserved(StructType(sorted(merged.values(), key=lambda f: f.name)))
+        merged = reduce(S.widest_type, known)
+        # CSV values belong to columns by place, so only JSON fields may be put in order.
+        fields = merged.fields if self.format == "csv" else sorted(merged.fields, key=lambda f: f.name)
+        return S.check_no_reserved(StructType(fields))
 
     def _infer_whole(self, paths: list[str], opts: dict) -> StructType:
         files = self._whole_files(paths)
@@ -330,7 +329,8 @@ class LogTable:
             df = df.select("*", F.lit(None).cast("string").alias("source_path"),
                            F.lit(None).cast("bigint").alias("block_start"),
                            F.lit(None).cast("bigint").alias("block_length"),
-                           F.lit(None).cast("timestamp").alias("file_modified_at"))
+                           F.lit(None).cast("timestamp").alias("file_modified_at"),
+                           F.lit(None).cast("bigint").alias("split_start"))
             if lineage == "rows":
                 df = df.withColumn("scan_order", F.lit(None).cast("bigint"))
         return df
@@ -341,9 +341,10 @@ class LogTable:
         ``apps`` (a list of ids or a predicate on ``app_id``) narrows the directory
         listing itself; for TFile logs, ``withKeys=True`` adds each entry's ``key``.
         ``lineage=True`` adds ``source_path`` (relative to the root),
-        ``block_start`` and ``block_length`` of each row's file split and the file's
-        ``file_modified_at``; ``lineage="rows"`` also adds ``scan_order``, which grows
-        with a row's position in its split, so ``(block_start, scan_order)`` orders a
+        ``block_start`` and ``block_length`` (0 and the file's size: each file counts as one
+        block), the file's ``file_modified_at`` and the ``split_start`` of the part of the file that
+        Spark read the row in; ``lineage="rows"`` also adds ``scan_order``, which grows
+        with a row's position in its split, so ``(split_start, scan_order)`` orders a
         file's rows. (``scan_order`` is not deterministic across re-planning, so Spark
         cannot reuse shuffles of plans that carry it; ask for it only when needed.)
         Other keyword arguments are reader options for this read only.
@@ -370,9 +371,14 @@ class LogTable:
         fmt = self.format
         data_cols = [f.name for f in schema.fields]
         reader = self.spark.read.format(fmt).options(**opts).option("recursiveFileLookup", "true")
+        own_breaks = fmt == "text" and not _is_true(opts.get("wholetext", "false")) and "linesep" not in opts
+        if own_breaks:
+            reader = reader.option("lineSep", "\n")  # by default a lone carriage return would end a line, too
         native = reader.schema(schema).load(load_paths)
         md = native.metadataColumn("_metadata")
         cols = [native[f"`{c}`"].alias(c) for c in data_cols]
+        if own_breaks:
+            cols = [F.regexp_replace(native[f"`{c}`"], "\r\\z", "").alias(c) for c in data_cols]
         meta = [md.file_path.alias("_file_path"), md.file_modification_time.alias("_mtime"),
                 md.file_size.alias("_size"), md.file_block_start.alias("_block_start"),
                 md.file_block_length.alias("_block_length")]
@@ -456,9 +462,10 @@ class LogTable:
             P.app_id(rel).alias("app_id"),
         ]
         if lineage:
-            cols += [rel.alias("source_path"), F.col("_block_start").cast("bigint").alias("block_start"),
-                     F.col("_block_length").cast("bigint").alias("block_length"),
-                     F.col("_mtime").alias("file_modified_at")]
+            cols += [rel.alias("source_path"), F.lit(0).cast("bigint").alias("block_start"),
+                     F.col("_size").cast("bigint").alias("block_length"),
+                     F.col("_mtime").alias("file_modified_at"),
+                     F.col("_block_start").cast("bigint").alias("split_start")]
             if lineage == "rows":
                 cols.append(F.monotonically_increasing_id().alias("scan_order"))
         out = out.select(*cols)

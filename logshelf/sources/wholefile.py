@@ -22,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from logshelf.sources.schema import escape_glob
 
-# Line terminators recognised by Hadoop's line reader: LF, CR and CRLF.
+# Line terminators of JSON and CSV files (LF, CR and CRLF), and of plain text.
 LINE_BREAK_RE = "\r\n|\r|\n"
+TEXT_BREAK_RE = "\r\n|\n"
+_CORRUPT = "_corrupt_line"
 
 
 def split_threshold(spark: SparkSession) -> int:
@@ -43,14 +45,14 @@ def _bytes(text: str) -> int:
     return int(t)
 
 
-def content_lines(content: Column) -> Column:
+def content_lines(content: Column, breaks: str = LINE_BREAK_RE) -> Column:
     """A file's lines, without terminators, as an array of strings.
 
     As with Hadoop's line reader, a final terminator adds no empty line (``\\z`` is the
     very end of the text; ``$`` would also match before a last line break).
     """
-    trimmed = F.regexp_replace(content, "(\r\n|\r|\n)\\z", "")
-    parts = F.split(trimmed, LINE_BREAK_RE)
+    trimmed = F.regexp_replace(content, f"({breaks})\\z", "")
+    parts = F.split(trimmed, breaks)
     return F.when(content == "", F.array().cast("array<string>")).otherwise(parts)
 
 
@@ -62,10 +64,15 @@ def parse_lines(files: DataFrame, fmt: str, schema: StructType, options: dict,
     which are carried onto every row. Blank lines are skipped for JSON and CSV, and a
     CSV header is the first non-blank line of each file, as in Spark's own readers.
     """
-    lines = content_lines(F.col("content"))
+    lines = content_lines(F.col("content"), TEXT_BREAK_RE if fmt == "text" else LINE_BREAK_RE)
     if fmt == "text":
         return files.select(F.explode(lines).alias(schema.fields[0].name), *keep)
     records = F.filter(lines, lambda line: ~line.rlike(r"^\s*$"))
+    # The parsing functions know no DROPMALFORMED mode, so they mark malformed lines for a filter.
+    drop = str(next((v for k, v in options.items() if k.lower() == "mode"), "")).upper() == "DROPMALFORMED"
+    if drop:
+        options = {k: v for k, v in options.items() if k.lower() != "mode"} | {"columnNameOfCorruptRecord": _CORRUPT}
+        schema = StructType(schema.fields).add(_CORRUPT, "string")
     if fmt == "json":
         opts = {k: v for k, v in options.items() if k.lower() not in ("multiline", "wholetext")}
         parsed = F.from_json(F.col("_line"), schema, opts)
@@ -78,7 +85,10 @@ def parse_lines(files: DataFrame, fmt: str, schema: StructType, options: dict,
     else:
         raise ValueError(f"whole-file route does not parse {fmt}")
     rows = files.select(F.explode(records).alias("_line"), *keep)
-    return rows.select(parsed.alias("_r"), *keep).select("_r.*", *keep)
+    parsed_rows = rows.select(parsed.alias("_r"), *keep)
+    if drop:
+        return parsed_rows.filter(F.col(f"_r.{_CORRUPT}").isNull()).select("_r.*", *keep).drop(_CORRUPT)
+    return parsed_rows.select("_r.*", *keep)
 
 
 def _ddl(schema: StructType) -> str:

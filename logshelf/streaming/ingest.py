@@ -36,8 +36,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def start_ingest(spark: SparkSession, root: str, target: str, checkpoint: str, zone: str | None = None,
                  files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) ingesting new event-log files under ``root`` into ``target``."""
-    events = log_stream(spark, root, "json", TK.TASK_SCHEMA, zone, files_per_batch,
-                        {"maxFileAge": "36500d"})
+    events = log_stream(spark, root, "json", TK.TASK_SCHEMA, zone, files_per_batch)
     records = TK.task_records(events)
     files_dir = os.path.join(target, READ_FILES)
     rows_dir = os.path.join(target, TASK_ROWS)
@@ -50,7 +49,7 @@ def start_ingest(spark: SparkSession, root: str, target: str, checkpoint: str, z
         if _exists(spark, files_dir):
             seen = (spark.read.schema("source_path STRING, batch BIGINT").parquet(files_dir)
                     .filter(F.col("batch") != batch_id).select("source_path"))
-            fresh = batch.join(seen, "source_path", "left_anti")
+            fresh = fresh.join(seen, "source_path", "left_anti")
         fresh = fresh.persist()
         fresh.write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id}"))
         fresh.select("source_path").distinct().write.mode("overwrite").parquet(

@@ -277,12 +277,45 @@ def test_zstd_file_over_split_size_under_default_settings(spark, tmp_path):
 
 def test_csv_inference_takes_names_from_headers(spark, tmp_path):
     root = str(tmp_path / "csvinf")
-    write_file(root, "a/1.csv", "name,age,score\nann,31,9.5\nbob,40,7.25\n", T0)
-    write_file(root, "b/2.csv", "name,age,score\ncid,22,8.0\n", T0)
+    write_file(root, "gw1/requests.csv", "ts,client,latency_ms\nt1,edge-7,12.5\nt2,edge-9,3\n", T0)
+    write_file(root, "gw2/requests.csv", "ts,client,latency_ms\nt3,edge-7,8\n", T0)
+    write_file(root, "gw2/late.csv._COPYING_", "ts,client,latency_ms\nt4,edge-1,9.5\n", T0)
     t = LogTable.create(spark, root, "csv", infer_schema=True, options={"header": "true"})
     assert [(f.name, f.dataType.simpleString()) for f in t.data_schema.fields] == [
-        ("name", "string"), ("age", "int"), ("score", "double")]
-    assert rows(t.read(), "name", "age", "app_id") == [("ann", 31, "a"), ("bob", 40, "a"), ("cid", 22, "b")]
+        ("ts", "string"), ("client", "string"), ("latency_ms", "double")]
+    assert rows(t.read(), "ts", "client", "latency_ms", "app_id") == [
+        ("t1", "edge-7", 12.5, "gw1"), ("t2", "edge-9", 3.0, "gw1"), ("t3", "edge-7", 8.0, "gw2"), ("t4", "edge-1", 9.5, "gw2")]
+
+
+def test_inferred_types_widen_across_routes(spark, tmp_path):
+    root = str(tmp_path / "widen")
+    write_file(root, "a.log", '{"code": 1, "size": 2}\n', T0)
+    write_file(root, "b.log._COPYING_", '{"code": "x", "size": 2.5}\n', T0)
+    t = LogTable.create(spark, root, "json", infer_schema=True)
+    assert rows(t.read(), "code", "size") == [("1", 2.0), ("x", 2.5)]
+
+
+def test_malformed_csv_lines_of_in_flight_copies_are_dropped(spark, tmp_path):
+    root = str(tmp_path / "drop")
+    write_file(root, "a.csv._COPYING_", "1,x\nno number,y\n2\n3,z\n", T0)
+    t = LogTable.create(spark, root, "csv", "`n` INT, `s` STRING", options={"mode": "DROPMALFORMED"})
+    assert rows(t.read(), "n", "s") == [(1, "x"), (3, "z")]
+
+
+def test_a_lone_carriage_return_is_part_of_a_text_line(spark, tmp_path):
+    root = str(tmp_path / "cr")
+    for name in ("a.log", "b.log._COPYING_"):
+        write_file(root, name, "one\rtwo\r\nthree\n", T0)
+    assert rows(LogTable.create(spark, root, "text").read(), "value") == [("one\rtwo",), ("one\rtwo",), ("three",), ("three",)]
+
+
+def test_only_lines_of_one_json_object_are_valid(spark):
+    from logshelf.operators.records import is_json_object
+    # Lines made up for the test; all but the first two are malformed on purpose.
+    lines = ['{"a":1}', ' {"a":{"b":[1]},"a":2} ', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '[{"a":1}]', '{"a":', '7',
+             '{"a":1}],"z":1}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    assert [r.i for r in df.filter(is_json_object(df["v"])).orderBy("i").collect()] == [0, 1]
 
 
 def test_whole_file_lines_match_the_line_reader(spark):
