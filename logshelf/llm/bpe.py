@@ -25,7 +25,7 @@ from logshelf.llm.chunks import ChunkEncoder
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Contractions, words, numbers and other signs, each with one space before it, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MEMO_SIZE = 1 << 18
+_MEMO_SIZE = 1 << 17
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

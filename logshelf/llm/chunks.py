@@ -16,7 +16,7 @@ import numpy as np
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # A plain word with signs behind it. Split patterns part the two unless there is an apostrophe.
 _WORD_AND_SIGNS = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
-_CACHED_CHUNKS = 800_000
+_CACHED_CHUNKS = 600_000
 _CACHED_CHARS = 64
 
 
