@@ -87,6 +87,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     marks = labels.filter(labels[label_col].isin(0, 1)).select(labels[id_col].alias("_id"), labels[label_col].alias("_label"))
     sample = labelled_sample(marks, "_label", "_id", sample_docs)
+    # The sample's size is bounded by its two classes, so the texts needn't be shuffled to meet it.
+    sample = F.broadcast(sample)
     rows = docs.join(sample, docs[id_col] == sample["_id"]).select("_label", _statistics_column(docs[text_col]).alias("x"))
     found = rows.collect()
     return QuadraticDiscriminant.fit(np.array([r["x"] for r in found]), np.array([r["_label"] for r in found]))
