@@ -14,9 +14,8 @@ relative path, then the data columns plus the partition columns.
 from __future__ import annotations
 
 import json as _json
-import re
+import os
 from functools import reduce
-from urllib.parse import unquote
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +33,8 @@ _FIXED = {"logdir": "root", "fileformat": "format", "inferschema": "infer_schema
 _ZONE_OPTION = "partitiontimezone"
 _HADOOP_PREFIX = "hadoop."
 _META_COLUMNS = ["_file_path", "_mtime", "_size", "_block_start", "_block_length"]
+# Compressed with Spark's own event-log framing.
+_FRAMED_SUFFIXES = {".lz4", ".snappy", ".lzf"}
 # Paths fetched from a scan's file index per JVM call.
 _LIST_CHUNK = 100_000
 # Directory levels searched for in-flight copies; only a symbolic-link cycle goes deeper.
@@ -133,21 +134,17 @@ class LogTable:
 
         The sample is the files with the lowest hashes of their relative paths, so the
         same tree always gives the same schema. Files that need whole-file reads
-        (large ``.zstd`` files, in-flight copies) are inferred from their lines.
+        (``.zstd`` files, in-flight copies) are inferred from their lines.
         """
         listing = self.files()
         sample = (listing.orderBy(F.xxhash64("rel_path"), "rel_path")
-                  .limit(S.INFERENCE_SAMPLE_FILES).select("path", "size").collect())
+                  .limit(S.INFERENCE_SAMPLE_FILES).select("path").collect())
         if not sample:
             return S.DEFAULT_SCHEMA
         opts = self._reader_options(dict(self.options))
-        limit = wholefile.split_threshold(self.spark)
-
-        def whole(r) -> bool:
-            return r.path.endswith("._COPYING_") or (r.path.endswith(".zstd") and r.size > limit)
-
-        native = [S.escape_glob(r.path) for r in sample if not whole(r)]
-        rest = [r.path for r in sample if whole(r)]
+        whole = ("._COPYING_", ".zstd")
+        native = [S.escape_glob(r.path) for r in sample if not r.path.endswith(whole)]
+        rest = [r.path for r in sample if r.path.endswith(whole)]
         schemas = []
         if native:
             schemas.append(S.infer_from_paths(self.spark, self.format, native, opts))
@@ -389,18 +386,17 @@ class LogTable:
             # pruning cannot hide a short row or an unparsable field.
             native = native.filter(F.xxhash64(*[native[f"`{c}`"] for c in data_cols]) >= F.lit(-(1 << 63)))
         native = native.filter(~_spark_framed(md.file_name))
-        listed = self._listed_files(native)
-        self._reject_framed(listed, opts)
-        limit = wholefile.split_threshold(self.spark)
-        zstd_files = [p for p in listed if p.endswith(".zstd")] if not whole_file else []
-        if zstd_files:
-            native = native.filter(~(md.file_name.endswith(".zstd") & (md.file_size > F.lit(limit))))
+        suffixes = self._listed_suffixes(native)
+        if not whole_file:
+            native = native.filter(~wholefile.needs_whole_read(md.file_name))
         frame = native.select(*cols, *meta)
-        if zstd_files:
-            zfiles = (self.spark.read.format("text").option("wholetext", "true")
-                      .options(**_io_options(opts)).load([S.escape_glob(p) for p in zstd_files]))
+        if suffixes & _FRAMED_SUFFIXES and not _is_true(opts.get("ignorecorruptfiles", "false")):
+            frame = frame.unionByName(self._unreadable_files(load_paths, schema, opts))
+        if ".zstd" in suffixes and not whole_file:
+            found = {"pathglobfilter": "*.zstd"} | _io_options(opts) | {"wholetext": "true", "recursivefilelookup": "true"}
+            zfiles = self.spark.read.format("text").options(**found).load(load_paths)
             zmd = zfiles.metadataColumn("_metadata")
-            zfiles = zfiles.filter(zmd.file_size > F.lit(limit)).select(
+            zfiles = zfiles.filter(wholefile.needs_whole_read(zmd.file_name)).select(
                 F.col("value").alias("content"), zmd.file_path.alias("_file_path"),
                 zmd.file_modification_time.alias("_mtime"), zmd.file_size.alias("_size"),
                 zmd.file_block_start.alias("_block_start"), zmd.file_block_length.alias("_block_length"))
@@ -419,39 +415,37 @@ class LogTable:
             frame = frame.unionByName(crow)
         return frame, data_cols
 
-    def _listed_files(self, df: DataFrame) -> list[str]:
-        """Decoded paths of every file a scan's index listed (no second listing).
+    def _listed_suffixes(self, df: DataFrame) -> set[str]:
+        """Suffixes of the files that a scan's index listed (no second listing).
 
         The paths cross from the JVM as joined strings of at most ``_LIST_CHUNK`` paths,
         not one call per file.
         """
         files = df._jdf.inputFiles()
         join = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join
-        out: list[str] = []
+        found: set[str] = set()
         for start in range(0, len(files), _LIST_CHUNK):
-            joined = join("\u0000", files[start:start + _LIST_CHUNK])
-            out.extend(unquote(p) for p in joined.split("\u0000"))
-        return out
+            paths = join("\u0000", files[start:start + _LIST_CHUNK]).split("\u0000")
+            found.update(os.path.splitext(p)[1] for p in paths)
+        return found
 
-    def _reject_framed(self, listed: list[str], opts: dict) -> None:
-        """Fail clearly on kept files in Spark's own LZ4/Snappy/LZF event-log framing.
+    def _unreadable_files(self, load_paths, schema: StructType, opts: dict) -> DataFrame:
+        """Kept files in Spark's own LZ4/Snappy/LZF event-log framing, as rows that fail when read.
 
         Hadoop's codecs of those suffixes cannot read Spark's framing (LZ4 even makes
-        them allocate a huge buffer), so such files are never opened; with
-        ``ignoreCorruptFiles`` they are skipped instead.
+        them allocate a huge buffer), so their contents are never opened. A read that
+        prunes these files by application, date or hour does not meet the failure.
         """
-        if _is_true(opts.get("ignorecorruptfiles", "false")):
-            return
-        framed = [p for p in listed if p.endswith((".lz4", ".snappy", ".lzf"))]
-        if not framed:
-            return
-        base = P.root_path_string(self.root)
-        rels = [(re.sub(r"^[^:/]+:(//[^/]*)?", "", p)[len(base) + 1:], p) for p in framed]
-        kept = (self.spark.createDataFrame(rels, "rel string, path string")
-                .filter(P.is_kept(F.col("rel"))).limit(3).collect())
-        if kept:
-            raise S.LogTableError("cannot read Spark-framed compressed log files (use ignoreCorruptFiles to skip "
-                                  "them): " + ", ".join(r.path for r in kept))
+        files = (self.spark.read.format("binaryFile").options(**_io_options(opts))
+                 .option("recursiveFileLookup", "true").load(load_paths))
+        md = files.metadataColumn("_metadata")
+        message = F.concat(F.lit("cannot read Spark-framed compressed log file (use ignoreCorruptFiles to skip it): "),
+                           files["path"])
+        base = P.relative_path(md.file_path, self.root)
+        return files.filter(_spark_framed(md.file_name) & P.is_kept(base)).filter(F.raise_error(message).isNull()).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+            md.file_path.alias("_file_path"), md.file_modification_time.alias("_mtime"), md.file_size.alias("_size"),
+            md.file_block_start.alias("_block_start"), md.file_block_length.alias("_block_length"))
 
     def _finish(self, frame: DataFrame, data_cols: list[str], zone: str, lineage, apps) -> DataFrame:
         rel = P.relative_path(F.col("_file_path"), self.root)
@@ -508,7 +502,7 @@ def _io_options(opts: dict) -> dict:
 
 def _spark_framed(file_name) -> Column:
     """Files compressed with Spark's own event-log framing (by suffix)."""
-    return file_name.endswith(".lz4") | file_name.endswith(".snappy") | file_name.endswith(".lzf")
+    return reduce(Column.__or__, [file_name.endswith(s) for s in sorted(_FRAMED_SUFFIXES)])
 
 
 def validate_partition_spec(pairs: list) -> None:

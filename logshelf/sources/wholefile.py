@@ -2,10 +2,10 @@
 
 Two kinds of log files take this route:
 
-* ``.zstd`` files larger than the smallest split size. Spark decodes concatenated
-  Zstd frames but treats such files as splittable, and the later splits fail to
-  seek (or, with ``ignoreCorruptFiles``, silently lose rows). Reading them with
-  ``wholetext`` keeps each file in one task, as an unsplittable codec needs.
+* ``.zstd`` files of any size. Spark decodes concatenated Zstd frames but treats such
+  files as splittable, and the later splits fail to seek (or, with
+  ``ignoreCorruptFiles``, silently lose rows). Reading them with ``wholetext`` keeps
+  each file in one task, as an unsplittable codec needs.
 * In-flight copies (``*._COPYING_``), which Spark's file index never lists.
 
 Each file becomes one row of content, which is split into lines and parsed with the
@@ -28,21 +28,9 @@ TEXT_BREAK_RE = "\r\n|\n"
 _CORRUPT = "_corrupt_line"
 
 
-def split_threshold(spark: SparkSession) -> int:
-    """Size above which Spark may split a file into several tasks."""
-    def size(key: str, default: str) -> int:
-        raw = spark.conf.get(key, default)
-        return _bytes(raw)
-    return min(size("spark.sql.files.openCostInBytes", "4194304"),
-               size("spark.sql.files.maxPartitionBytes", "134217728"))
-
-
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().rstrip("b") or "0"
-    if t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
+def needs_whole_read(file_name: Column) -> Column:
+    """Whether a file's compression allows no splits although Spark would split it."""
+    return file_name.endswith(".zstd")
 
 
 def content_lines(content: Column, breaks: str = LINE_BREAK_RE) -> Column:

@@ -1,6 +1,8 @@
 import json
 import os
 
+import zstandard
+
 from conftest import write_file
 from logshelf.plans import events as EV
 from logshelf.plans import streams as PS
@@ -60,3 +62,24 @@ def test_ingest_resumes_and_skips_touched_files(spark, tmp_path):
     second = sorted(tuple(r) for r in IN.ingested_task_table(spark, target).collect())
     assert len(second) == len(first) + 1
     assert set(first) <= set(second)
+
+
+def test_streams_and_ingest_read_large_multi_frame_logs(spark, tmp_path):
+    root = str(tmp_path / "logs")
+    lines = [te(i % 7, i, T0 + i, i % 50) for i in range(6000)]
+    frames = b"".join(zstandard.compress(("\n".join(lines[i:i + 50]) + "\n").encode()) for i in range(0, 6000, 50))
+    write_file(root, "eventlog_v2_big/events_1_big.zstd", frames, T0)
+    write_file(root, "small", te(1, 1, T0, 5) + "\n", T0)
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    saved = [spark.conf.get(k) for k in keys]
+    for key in keys:
+        spark.conf.set(key, "16k")  # Spark would split the compressed file
+    try:
+        assert len(frames) > 32 * 1024
+        hours = PS.stream_task_runtime_by_hour(spark, root, str(tmp_path / "t"), str(tmp_path / "c"), "UTC").collect()
+        assert sum(r.tasks for r in hours) == 6001
+        IN.start_ingest(spark, root, str(tmp_path / "t2"), str(tmp_path / "c2"), "UTC").awaitTermination()
+        assert IN.ingested_task_table(spark, str(tmp_path / "t2")).count() == 6001
+    finally:
+        for key, value in zip(keys, saved):
+            spark.conf.set(key, value)

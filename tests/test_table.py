@@ -326,3 +326,22 @@ def test_whole_file_lines_match_the_line_reader(spark):
     df = spark.createDataFrame([(c,) for c in cases], "c string")
     got = [r.lines for r in df.select(content_lines(F.col("c")).alias("lines")).collect()]
     assert got == [["a", ""], ["a", "b"], [], [""], ["a", "b"], ["x", "", "", "y"]]
+
+
+def test_zstd_files_of_any_size_follow_the_parser_mode(spark, tmp_path):
+    root = str(tmp_path / "zcsv")
+    # Made-up rows, malformed ones included.
+    body = b"".join(zstandard.compress(part) for part in (b"1,x\nno number,y\n", b"2\n3,z\n"))
+    write_file(root, "a.csv.zstd", body, T0)
+    t = LogTable.create(spark, root, "csv", "`n` INT, `s` STRING", options={"mode": "DROPMALFORMED"})
+    assert rows(t.read(), "n", "s") == [(1, "x"), (3, "z")]
+
+
+def test_unreadable_files_of_other_applications_do_not_matter(spark, tmp_path):
+    root = str(tmp_path / "framed")
+    write_file(root, "app_x.lz4", b"LZ4Block made-up bytes", T0)
+    write_file(root, "app_y", ev("Y") + "\n", T0)
+    t = LogTable.create(spark, root, "json", "`Event` STRING", time_zone="UTC")
+    assert rows(t.read().filter(F.col("app_id") == "app_y"), "Event") == [("Y",)]
+    with pytest.raises(Exception, match="Spark-framed"):
+        t.read().count()
