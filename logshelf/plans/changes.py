@@ -23,10 +23,20 @@ def file_listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.apply_changes(listing(spark, tables_dir), read_table(spark, tables_dir, "file_changes"))
 
 
+MERGED_CHANGES = "merged-changes"
+
+
 def _observed_cuts(changes: DataFrame, batches: int) -> list:
-    seconds = changes.dropDuplicates(["change_id"]).select(F.unix_micros("observed_at").alias("us"))
-    cuts = seconds.approxQuantile("us", [(i + 1) / batches for i in range(batches)], 0.0)
-    return sorted(set(int(c) for c in cuts))
+    """Times that part the changes into about equal batches; the last is the latest observation."""
+    times = changes.select(F.unix_micros("observed_at").alias("us"))
+    shares = [(i + 1) / batches for i in range(batches - 1)]
+    found = times.agg(F.percentile_approx("us", shares or [1.0]).alias("inner"), F.max("us").alias("last")).first()
+    return [] if found["last"] is None else sorted({*(found["inner"] if shares else []), found["last"]})
+
+
+def _merged_ids(spark: SparkSession, record: str) -> DataFrame | None:
+    done = [versions.version_path(record, n) for n in versions.versions(spark, record)]
+    return spark.read.parquet(*done) if done else None
 
 
 def _merge_in_batches(spark: SparkSession, tables_dir: str, target: str, derive, keys: list[str],
@@ -34,7 +44,8 @@ def _merge_in_batches(spark: SparkSession, tables_dir: str, target: str, derive,
     """Merge reported changes into the table at ``target``, batch by batch in observed order.
 
     The table starts from its latest version, or from the listing when it has none.
-    Each batch writes the next version; changes already merged change nothing.
+    Each batch writes the next version, then records its change ids beside the table. Later
+    runs merge only changes that are not recorded, so a repeated run writes nothing.
     """
     files = listing(spark, tables_dir)
     changes = read_table(spark, tables_dir, "file_changes")
@@ -43,10 +54,21 @@ def _merge_in_batches(spark: SparkSession, tables_dir: str, target: str, derive,
         current = spark.read.parquet(versions.write(derive(files.select("root_dir", "rel_path", "modified_at")), target))
     else:
         current = spark.read.parquet(existing)
-    for cut in _observed_cuts(changes, batches):
-        seen = changes.filter(F.unix_micros("observed_at") <= cut)
-        fresh = derive(C.apply_changes(files, seen))
+    record = f"{target.rstrip('/')}/{MERGED_CHANGES}"
+    merged = _merged_ids(spark, record)
+    if merged is None:
+        merged = changes.select("change_id").limit(0)
+    ids = merged.select(F.col("change_id").alias("_merged")).distinct()
+    applied = changes.join(ids, F.col("change_id").eqNullSafe(F.col("_merged")), "left_semi")
+    pending = changes.join(ids, F.col("change_id").eqNullSafe(F.col("_merged")), "left_anti")
+    before = None
+    for cut in _observed_cuts(pending, batches):
+        batch = pending.filter(F.unix_micros("observed_at") <= cut)
+        fresh = derive(C.apply_changes(files, applied.unionByName(batch)))
         current = spark.read.parquet(versions.write(C.merge_by_key(current, fresh, keys), target))
+        new = batch if before is None else batch.filter(F.unix_micros("observed_at") > before)
+        versions.write(new.select("change_id").distinct(), record)
+        before = cut
     return current
 
 

@@ -4,6 +4,8 @@ import random
 from pyspark.sql import functions as F
 
 from logshelf.operators import changes as C
+from logshelf.plans import changes as PC
+from logshelf.sources import versions
 
 # Listings and change feeds below are made up for the tests.
 BASE = dt.datetime(2026, 9, 1)
@@ -66,3 +68,28 @@ def test_app_status(spark):
     files = spark.createDataFrame(rows, "rel_path string, modified_at timestamp")
     got = {r.app_id: (r.in_progress, r.last_modified) for r in C.app_status(files).collect()}
     assert got == {"x": (True, BASE), "y": (False, BASE), "z.inprogress": (True, None)}
+
+
+def test_a_repeated_merge_publishes_no_version(spark, tmp_path):
+    tables, target = str(tmp_path / "tables"), str(tmp_path / "inventory")
+    files = [(i, "/logs", f"app_{i}", BASE + dt.timedelta(hours=i)) for i in range(6)]
+    spark.createDataFrame(files, "file_id long, root_dir string, rel_path string, modified_at timestamp").write.parquet(
+        f"{tables}/log_files.parquet")
+
+    def report(changes):
+        (spark.createDataFrame(changes, "change_id long, file_id long, kind string, changed_at timestamp, new_rel_path string")
+         .withColumn("observed_at", F.col("changed_at")).write.mode("append").parquet(f"{tables}/file_changes.parquet"))
+
+    def merge():
+        found = PC.partition_inventory_upsert(spark, tables, target, 3, "/logs")
+        return sorted(r.app_id for r in found.collect())
+
+    report([(i, i, "delete", BASE + dt.timedelta(days=1, hours=i), None) for i in range(3)])
+    assert merge() == ["app_3", "app_4", "app_5"]
+    published = versions.versions(spark, target)
+    assert merge() == ["app_3", "app_4", "app_5"]
+    assert versions.versions(spark, target) == published
+    # a change reported late, though observed before the others
+    report([(9, 5, "delete", BASE + dt.timedelta(hours=12), None)])
+    assert merge() == ["app_3", "app_4"]
+    assert len(versions.versions(spark, target)) == len(published) + 1
