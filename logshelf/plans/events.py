@@ -85,7 +85,8 @@ def write_task_table(spark: SparkSession, root: str, target: str, zone: str | No
     Each run adds a complete new version and the table is the latest one, so re-running
     replaces the rows instead of duplicating them, and nothing already there is deleted.
     """
-    table = task_table(spark, root, zone).repartition("dt", "app_id")
+    # A rebalance keeps partitions together but lets Spark split those of a large application.
+    table = task_table(spark, root, zone).hint("rebalance", F.col("dt"), F.col("app_id"))
     return read_task_table(spark, versions.write(table, target, ["dt", "app_id"]))
 
 
