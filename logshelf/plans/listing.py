@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators import listing as L
+from logshelf.operators import text as TX
 from logshelf.sources import catalog
 
 SPARK_EVENTS_ROOT = "/data/logs/spark-events"
@@ -84,6 +85,29 @@ LINE_ROOTS = {
 }
 
 
+def stored_lines(spark: SparkSession, tables_dir: str, root_dir: str) -> DataFrame:
+    """Lines of a text log root from the ``text_lines`` table, with the numbers they are stored under.
+
+    Columns: source_path, app_id, line_no and value, for kept and undamaged files.
+    """
+    files = listing(spark, tables_dir).filter(
+        (F.col("root_dir") == root_dir) & F.col("damage").isNull()
+        & ~F.col("rel_path").endswith(".lz4") & ~F.col("rel_path").endswith(".snappy"))
+    lines = read_table(spark, tables_dir, "text_lines").select("file_id", "line_no", "value")
+    return L.with_partitions(files, "UTC").join(lines, "file_id").select(
+        F.col("rel_path").alias("source_path"), "app_id", "line_no", F.regexp_replace("value", "\r\\z", "").alias("value"))
+
+
+def stack_trace_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error reports of several lines in the stored worker logs."""
+    return TX.stack_trace_blocks(stored_lines(spark, tables_dir, "/data/logs/worker-text"))
+
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored gateway logs that lack the header line or repeat it."""
+    return TX.csv_header_check(stored_lines(spark, tables_dir, "/data/logs/gateway-csv"))
+
+
 def log_volume_by_partition(spark: SparkSession, tables_dir: str, roots: dict | None = None) -> DataFrame:
     """Files and content lines per (root_dir, dt, hour, app_id) of the line-based log roots.
 
