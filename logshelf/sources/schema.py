@@ -16,7 +16,7 @@ FORMATS = ("json", "csv", "text", "tfile")
 SCHEMA_FORMATS = ("json", "csv")
 PARTITION_COLUMNS = ("dt", "hour", "app_id")
 DEFAULT_SCHEMA = StructType([StructField("value", StringType(), True)])
-# Upper bound on the number of files read to infer a schema.
+# Number of files read to infer a schema, unless a table sets its own.
 INFERENCE_SAMPLE_FILES = 100
 
 
@@ -46,6 +46,13 @@ def parse_ddl(ddl: str) -> StructType:
     return schema
 
 
+def same_schema(a: str | None, b: str | None) -> bool:
+    """Whether two DDL schemas mean the same, however they are spelled."""
+    if is_blank(a) or is_blank(b):
+        return is_blank(a) and is_blank(b)
+    return parse_ddl(a) == parse_ddl(b)
+
+
 def reserved_fields(schema: StructType) -> list[str]:
     """Names of top-level fields that clash with the partition columns."""
     return [f.name for f in schema.fields if f.name.lower() in PARTITION_COLUMNS]

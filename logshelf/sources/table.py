@@ -37,8 +37,6 @@ _META_COLUMNS = ["_file_path", "_mtime", "_size", "_block_start", "_block_length
 _FRAMED_SUFFIXES = {".lz4", ".snappy", ".lzf"}
 # Paths fetched from a scan's file index per JVM call.
 _LIST_CHUNK = 100_000
-# Directory levels searched for in-flight copies; only a symbolic-link cycle goes deeper.
-_MAX_DEPTH = 256
 
 
 def _lower_keys(options: dict | None) -> dict:
@@ -63,7 +61,8 @@ class LogTable:
     directory), ``format`` (json, csv, text or tfile, any case), ``schema`` (Spark DDL;
     JSON and CSV only), ``infer_schema``, ``time_zone`` of the partitions (None for the
     session zone) and reader ``options`` handed to Spark's reader (keys starting with
-    ``hadoop.`` go to the Hadoop configuration without that prefix).
+    ``hadoop.`` go to the Hadoop configuration without that prefix). Inference reads at
+    most ``inference_files`` files; fields that occur only in others are not found.
     """
 
     spark: SparkSession = field(repr=False, compare=False)
@@ -74,12 +73,14 @@ class LogTable:
     time_zone: str | None = None
     options: tuple = ()
     original_schema: str | None = field(default=None, repr=False)
+    inference_files: int = S.INFERENCE_SAMPLE_FILES
     _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, format: str = "json", schema: str | None = None,
                infer_schema: bool | None = False, time_zone: str | None = None,
-               options: dict | str | None = None) -> "LogTable":
+               options: dict | str | None = None,
+               inference_files: int = S.INFERENCE_SAMPLE_FILES) -> "LogTable":
         """Validate a table description eagerly and build it.
 
         Unknown formats, schemas on text or TFile, reserved column names, invalid DDL
@@ -92,7 +93,7 @@ class LogTable:
             options = _json.loads(options) if options.strip() else {}
         opts = tuple(sorted(_lower_keys(options).items()))
         return cls(spark, root, fmt, None if S.is_blank(schema) else schema, bool(infer_schema),
-                   time_zone, opts, None if S.is_blank(schema) else schema)
+                   time_zone, opts, None if S.is_blank(schema) else schema, inference_files)
 
     @classmethod
     def from_catalog_row(cls, spark: SparkSession, row) -> "LogTable":
@@ -130,7 +131,7 @@ class LogTable:
         return self._infer()
 
     def _infer(self) -> StructType:
-        """Infer from at most ``INFERENCE_SAMPLE_FILES`` kept files, chosen repeatably.
+        """Infer from at most ``inference_files`` kept files, chosen repeatably.
 
         The sample is the files with the lowest hashes of their relative paths, so the
         same tree always gives the same schema. Files that need whole-file reads
@@ -138,7 +139,7 @@ class LogTable:
         """
         listing = self.files()
         sample = (listing.orderBy(F.xxhash64("rel_path"), "rel_path")
-                  .limit(S.INFERENCE_SAMPLE_FILES).select("path").collect())
+                  .limit(self.inference_files).select("path").collect())
         if not sample:
             return S.DEFAULT_SCHEMA
         opts = self._reader_options(dict(self.options))
@@ -209,7 +210,7 @@ class LogTable:
         found = []
         for start in starts:
             level = start
-            for _ in range(_MAX_DEPTH):
+            while True:
                 entries_here = fs.globStatus(jvm.org.apache.hadoop.fs.Path(level))
                 if entries_here is None or len(entries_here) == 0:
                     break
@@ -305,7 +306,7 @@ class LogTable:
             if key in _FIXED:
                 current = getattr(self, _FIXED[key])
                 if key == "schema":
-                    same = (value or "").strip() == (current or "").strip()
+                    same = S.same_schema(value, current)
                 elif key == "fileformat":
                     same = S.normalize_format(value) == self.format
                 else:

@@ -176,6 +176,9 @@ def test_rejected_descriptions(spark, tmp_path):
     with pytest.raises(LogTableError):
         t.read(fileFormat="csv")
     t.read(fileFormat="JSON")
+    t.read(schema="Event string")
+    with pytest.raises(LogTableError):
+        t.read(schema="Event INT")
 
 
 def test_schema_switch_keeps_earlier_results(spark, event_root):
@@ -195,6 +198,8 @@ def test_inference_sample_is_capped(spark, tmp_path):
     t = LogTable.create(spark, root, "json", infer_schema=True)
     assert len(t.data_schema.fields) == 100
     assert t.read().count() == 101
+    every = LogTable.create(spark, root, "json", infer_schema=True, inference_files=1000)
+    assert len(every.data_schema.fields) == 101
 
 
 def test_inference_rejects_reserved_fields(spark, tmp_path):
