@@ -83,7 +83,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality", sample_docs: int = SAMPLE_DOCS) -> QuadraticDiscriminant:
     """Learn from the documents that have a label, about ``sample_docs`` of each class.
 
-
+    Null and blank texts count with their zero statistics; documents without a label of 0 or 1 are left out.
     """
     marks = labels.filter(labels[label_col].isin(0, 1)).select(labels[id_col].alias("_id"), labels[label_col].alias("_label"))
     sample = labelled_sample(marks, "_label", "_id", sample_docs)
