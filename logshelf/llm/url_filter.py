@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: One of these in an address is enough to block it.
-STRICT_TERMS = ("casino", "casino-win", "cheap-pills", "escort", "free-bets", "jackpot", "porn", "porno", "spam-farm",
-                "viagra", "xxx")
-#: Several different ones of these are needed.
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "betting", "bonus", "buy", "cheap", "coupon", "crack", "dating", "discount",
-              "farm", "free", "hack", "hot", "loan", "nude", "pharmacy", "pills", "poker", "prize", "sex", "spam", "track",
-              "tracker", "win")
+#: Words for pornography, gambling, drug sales, pirated software, advertising and spam. One of these in an address is
+#: enough to block it.
+STRICT_TERMS = ("ads", "adult", "blackjack", "camgirls", "casino", "cialis", "escort", "escorts", "gambling", "hentai",
+                "jackpot", "keygen", "levitra", "milf", "nudes", "porn", "porno", "roulette", "spam", "sportsbook", "viagra",
+                "warez", "xxx")
+#: Words that ordinary pages use too. Several different ones of these are needed.
+SOFT_TERMS = ("bet", "bets", "betting", "bonus", "buy", "cheap", "coupon", "crack", "dating", "discount", "erotic", "free",
+              "hack", "hot", "loan", "loans", "lottery", "nude", "payday", "pharmacy", "pills", "poker", "prize", "sex",
+              "sexy", "slots", "torrent", "tracker", "win")
 #: Verdicts for hosts (with their subdomains) and the start of the path.
 HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
               "com/de/": "block"}

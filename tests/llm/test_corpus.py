@@ -220,6 +220,15 @@ def test_url_rules_and_vocabulary(spark):
     assert found == urls
 
 
+def test_one_telling_word_blocks_an_address():
+    judged = url_filter.UrlFilter()
+    for word in ("adult", "ads", "casino", "gambling", "porn", "spam", "warez"):
+        assert judged.judge(f"blog.{word}-corner.test", "/1") == (None, "block")
+        assert judged.judge("blog.test", f"/{word}/1") == (None, "block")
+    for host in ("free-range-farm.test", "bonus-track.test", "cheap.test", "adulthood.test"):
+        assert judged.judge(host, "/1") == (None, "allow")
+
+
 def test_shards_match_the_mixture(docs, texts):
     rows = shards.assign_shards(docs, 4).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
