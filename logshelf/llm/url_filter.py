@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words for pornography, gambling, drug sales, pirated software, advertising and spam. One of these in an address is
+#: Words for pornography, gambling, drug sales, pirated software and spam. One of these in an address is
 #: enough to block it.
-STRICT_TERMS = ("ads", "adult", "blackjack", "camgirls", "casino", "cialis", "escort", "escorts", "gambling", "hentai",
+STRICT_TERMS = ("adult", "blackjack", "camgirls", "casino", "cialis", "escort", "escorts", "gambling", "hentai",
                 "jackpot", "keygen", "levitra", "milf", "nudes", "porn", "porno", "roulette", "spam", "sportsbook", "viagra",
                 "warez", "xxx")
-#: Words that ordinary pages use too. Several different ones of these are needed.
-SOFT_TERMS = ("bet", "bets", "betting", "bonus", "buy", "cheap", "coupon", "crack", "dating", "discount", "erotic", "free",
-              "hack", "hot", "loan", "loans", "lottery", "nude", "payday", "pharmacy", "pills", "poker", "prize", "sex",
-              "sexy", "slots", "torrent", "tracker", "win")
+#: Words that ordinary addresses use too, such as ``utm_medium=ads``. Several different ones of these are needed.
+SOFT_TERMS = ("ads", "bet", "bets", "betting", "bonus", "buy", "cheap", "coupon", "crack", "dating", "discount", "erotic",
+              "free", "hack", "hot", "loan", "loans", "lottery", "nude", "payday", "pharmacy", "pills", "poker", "prize", "sex",
+              "sexy", "slots", "torrent", "track", "tracker", "tracking", "win")
 #: Verdicts for hosts (with their subdomains) and the start of the path.
 HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
               "com/de/": "block"}
@@ -25,7 +26,7 @@ HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "
 
 @dataclass
 class UrlFilter:
-    """Judges hosts and paths; both must be lower-case-insensitive only in the host."""
+    """Judges addresses: rules see host and path (lower-case-insensitive only in the host), the vocabulary sees all."""
 
     rules: dict[str, str] = field(default_factory=lambda: dict(HOST_RULES))
     strict: tuple[str, ...] = STRICT_TERMS
@@ -54,10 +55,10 @@ class UrlFilter:
     def is_unwanted(self, url: str) -> bool:
         """Whether an address holds one strict term or ``soft_limit`` different soft ones, as whole words.
 
-        A term counts only if no letter or digit stands right beside it. Soft terms inside a longer term that
-        counts aren't counted again.
+        A term counts only if no letter or digit stands right beside it, once escapes such as ``%20`` are read. Soft
+        terms inside a longer term that counts aren't counted again.
         """
-        url, found = url.lower(), []
+        url, found = unquote(url).lower(), []
         if not len(self._terms):
             return False
         for last, (term, strict) in self._terms.iter(url):
@@ -68,9 +69,9 @@ class UrlFilter:
                 found.append(term)
         return len(set(found)) >= self.soft_limit
 
-    def judge(self, host: str, path: str) -> tuple[str | None, str]:
-        """Rule (or None) and verdict, ``allow`` or ``block``."""
-        return self.rule_for(host, path) or (None, "block" if self.is_unwanted(host + path) else "allow")
+    def judge(self, host: str, path: str, url: str | None = None) -> tuple[str | None, str]:
+        """Rule (or None) and verdict, ``allow`` or ``block``. ``url`` is the whole address, if there is more of it."""
+        return self.rule_for(host, path) or (None, "block" if self.is_unwanted(url or host + path) else "allow")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -86,21 +87,21 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def judge_urls(pages: DataFrame, url_col: str = "url", url_filter: UrlFilter | None = None) -> DataFrame:
     """``pages`` plus ``host``, ``path``, ``rule`` and ``verdict``; these replace columns of the same names.
 
-    The longest fitting host rule decides; where none fits, the vocabulary does. Addresses without ``://`` have
-    an empty host and path, which nothing blocks.
+    The longest fitting host rule decides; where none fits, the vocabulary does, over the whole address with its
+    query and fragment. Addresses without ``://`` have an empty host and path, so only the vocabulary judges them.
     """
     settings = url_filter or UrlFilter()
     options = (settings.rules, settings.strict, settings.soft, settings.soft_limit)
 
-    def batch(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    def batch(hosts: pa.Array, paths: pa.Array, urls: pa.Array) -> pa.Array:
         own = UrlFilter(*options)
-        rows = [own.judge(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
+        rows = [own.judge(*row) for row in zip(hosts.to_pylist(), paths.to_pylist(), urls.to_pylist())]
         rules, verdicts = zip(*rows) if rows else ((), ())
         return pa.StructArray.from_arrays([pa.array(rules, pa.string()), pa.array(verdicts, pa.string())],
                                           ["rule", "verdict"])
 
     host, path = host_and_path(pages[url_col])
-    judged = F.arrow_udf(batch, "rule string, verdict string")(host, path)
+    judged = F.arrow_udf(batch, "rule string, verdict string")(host, path, pages[url_col])
     own = [pages[c] for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     return pages.select(*own, host.alias("host"), path.alias("path"), judged.alias("_judged")).select(
         *[F.col(f"`{c.replace('`', '``')}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")],

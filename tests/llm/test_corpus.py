@@ -220,12 +220,21 @@ def test_url_rules_and_vocabulary(spark):
     assert found == urls
 
 
+def test_vocabulary_sees_the_whole_address(spark):
+    urls = {"http://a.test/go?to=casino": "block", "http://a.test/#jackpot": "block", "casino.test/jackpot": "block",
+            "http://a.test/?q=my%20casino": "block", "http://a.test/?q=casinos": "allow", "a.test/?q=1": "allow",
+            "http://a.test/?utm_medium=ads": "allow", "http://ads.test/?go=tracker": "block",
+            "http://a.org/?q=casino": "allow", None: "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r["url"]: r["verdict"] for r in url_filter.judge_urls(pages).collect()} == urls
+
+
 def test_one_telling_word_blocks_an_address():
     judged = url_filter.UrlFilter()
-    for word in ("adult", "ads", "casino", "gambling", "porn", "spam", "warez"):
+    for word in ("adult", "casino", "gambling", "porn", "spam", "warez"):
         assert judged.judge(f"blog.{word}-corner.test", "/1") == (None, "block")
         assert judged.judge("blog.test", f"/{word}/1") == (None, "block")
-    for host in ("free-range-farm.test", "bonus-track.test", "cheap.test", "adulthood.test"):
+    for host in ("free-range-farm.test", "cheap.test", "adulthood.test"):
         assert judged.judge(host, "/1") == (None, "allow")
 
 
