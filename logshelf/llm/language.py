@@ -127,7 +127,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 def identify(text: Column, model: LanguageModel) -> Column:
     """Struct of ``language`` (that of the largest proportion), ``score`` (the proportion) and ``languages`` (the whole set).
 
-    Null texts and texts without letters are ``und`` with score 0 and an empty set.
+    Null texts and texts without letters are ``und`` with score 0 and an empty set. So is every text if the model knows
+    no language.
     """
     def batch(texts: pa.Array) -> pa.Array:
         found = [model.mixture(t) for t in texts.to_pylist()]
@@ -139,6 +140,14 @@ def identify(text: Column, model: LanguageModel) -> Column:
     return F.arrow_udf(batch, "language string, score double, languages array<string>")(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    def batch(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
+
+    return F.arrow_udf(batch, "boolean")(text)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every row of ``documents`` in ``folder``, learned from those that aren't held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -151,7 +160,11 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     wanted: list[str] | None = None) -> DataFrame:
     """``docs`` whose language is known and, if ``wanted`` is given, in that list.
 
-    The model is learned from the labelled rows of ``docs``. Texts that are null or have no letters go.
+    The model is learned from the labelled rows of ``docs``. Texts that are null or have no letters go. If no row is
+    labelled, no language can be told: all texts with letters stay, unless ``wanted`` is given, which then fits none.
     """
-    language = identify(docs[text_col], learn_languages(docs, text_col, lang_col, id_col))["language"]
+    model = learn_languages(docs, text_col, lang_col, id_col)
+    if wanted is None and not model.languages:
+        return docs.filter(has_letters(docs[text_col]))
+    language = identify(docs[text_col], model)["language"]
     return docs.filter(language != UNKNOWN if wanted is None else language.isin(wanted))

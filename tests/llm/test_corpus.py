@@ -170,6 +170,13 @@ def test_language_mixture(spark):
     assert model.mixture(None) == model.mixture("12 !?") == {}
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = ["some words", "\u0434\u0430", "12 + 3 = 15", "", None]
+    docs = spark.createDataFrame([(i, t, None, "web", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    assert {r["doc_id"] for r in language.keep_identified(docs).collect()} == {0, 1}
+    assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {0, 1}
+
+
 def test_quality_held_out_accuracy(spark, data_dir):
     scored = quality.document_quality(spark, f"{data_dir}/sf0.01").filter("held_out")
     rows = scored.join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id").collect()
