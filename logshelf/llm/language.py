@@ -34,7 +34,7 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     total: np.ndarray | None = None
     for start in range(0, len(text or ""), _PIECE_CHARS):
         codes = np.frombuffer(text[start:start + _PIECE_CHARS + _NGRAM - 1].lower().encode("utf-32-le", "surrogatepass"), "<u4")
-        letters = np.where(_is_letter(codes), codes, 32).astype(np.uint64)
+        letters = np.where(_LETTERS[codes], codes, 32).astype(np.uint64)
         letters = np.concatenate([[32], letters, [32]]).astype(np.uint64)
         letters = letters[np.r_[True, (letters[1:] != 32) | (letters[:-1] != 32)]]
         if len(letters) < _NGRAM:
@@ -51,12 +51,8 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found, total[found].astype(float)
 
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)])
-
-
-def _is_letter(codes: np.ndarray) -> np.ndarray:
-    """Letters by Unicode category; beyond the basic plane only the ideographs are told apart from signs."""
-    return np.where(codes < 0x10000, _LETTERS[np.minimum(codes, 0xFFFF)], (codes >= 0x20000) & (codes < 0x40000))
+#: Whether each code point is a letter by its Unicode category.
+_LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 @dataclass

@@ -170,6 +170,13 @@ def test_language_mixture(spark):
     assert model.mixture(None) == model.mixture("12 !?") == {}
 
 
+def test_letters_of_every_script_count():
+    for text in ("\U0001e900\U0001e901", "\U000104b0", "\U0001d400\U0001d401", "\U00020000", "\u00e9"):
+        assert len(language.ngram_counts(text)[0])
+    for text in ("\U0001f600", "12 + 3", "\U0003fffd", "", None):
+        assert not len(language.ngram_counts(text)[0])
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     texts = ["some words", "\u0434\u0430", "12 + 3 = 15", "", None]
     docs = spark.createDataFrame([(i, t, None, "web", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
