@@ -85,14 +85,16 @@ LINE_ROOTS = {
 }
 
 
-def stored_lines(spark: SparkSession, tables_dir: str, root_dir: str) -> DataFrame:
+def stored_lines(spark: SparkSession, tables_dir: str, root_dir: str, sound_only: bool = False) -> DataFrame:
     """Lines of a text log root from the ``text_lines`` table, with the numbers they are stored under.
 
-    Columns: source_path, app_id, line_no and value, for kept and undamaged files.
+    Columns: source_path, app_id, line_no and value, for kept files. With ``sound_only``, damaged files and
+    Spark-framed LZ4/Snappy files are left out.
     """
-    files = listing(spark, tables_dir).filter(
-        (F.col("root_dir") == root_dir) & F.col("damage").isNull()
-        & ~F.col("rel_path").endswith(".lz4") & ~F.col("rel_path").endswith(".snappy"))
+    files = listing(spark, tables_dir).filter(F.col("root_dir") == root_dir)
+    if sound_only:
+        files = files.filter(F.col("damage").isNull() & ~F.col("rel_path").endswith(".lz4")
+                             & ~F.col("rel_path").endswith(".snappy"))
     lines = read_table(spark, tables_dir, "text_lines").select("file_id", "line_no", "value")
     return L.with_partitions(files, "UTC").join(lines, "file_id").select(
         F.col("rel_path").alias("source_path"), "app_id", "line_no", F.regexp_replace("value", "\r\\z", "").alias("value"))
@@ -100,7 +102,7 @@ def stored_lines(spark: SparkSession, tables_dir: str, root_dir: str) -> DataFra
 
 def stack_trace_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error reports of several lines in the stored worker logs."""
-    return TX.stack_trace_blocks(stored_lines(spark, tables_dir, "/data/logs/worker-text"))
+    return TX.stack_trace_blocks(stored_lines(spark, tables_dir, "/data/logs/worker-text", sound_only=True))
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,17 @@ def test_partition_time_zone_uses_each_tables_zone(spark, data_dir):
     for (table, fid), (d, h) in by.items():
         if table == "spark_events_p8":
             assert by[("spark_events_sh", fid)] == (d, h)
+
+
+def test_header_check_takes_every_kept_file_with_lines(spark, tmp_path):
+    names = {1: ("a/1.csv", None), 2: ("a/2.csv", "truncated"), 3: ("a/3.csv.lz4", None), 4: ("a/_4.csv", None)}
+    for root, lines in (("gateway-csv", ["no header"]), ("worker-text", ["26/09/01 10:00:00 ERROR X: a", "\tat b"])):
+        folder = str(tmp_path / root)  # the lines are made up for the test
+        spark.createDataFrame([(i, f"/data/logs/{root}", rel, damage) for i, (rel, damage) in names.items()],
+                              "file_id bigint, root_dir string, rel_path string, damage string").selectExpr(
+            "*", "timestamp'2026-09-01 10:00:00' AS modified_at").write.parquet(f"{folder}/log_files.parquet")
+        spark.createDataFrame([(i, n, v) for i in names for n, v in enumerate(lines, 1)],
+                              "file_id bigint, line_no int, value string").write.parquet(f"{folder}/text_lines.parquet")
+    found = LS.csv_header_check(spark, str(tmp_path / "gateway-csv")).collect()
+    assert {r["rel_path"] for r in found} == {"a/1.csv", "a/2.csv", "a/3.csv.lz4"}
+    assert {r["rel_path"] for r in LS.stack_trace_blocks(spark, str(tmp_path / "worker-text")).collect()} == {"a/1.csv"}
