@@ -117,16 +117,15 @@ def job_failure_classifier(events: DataFrame) -> DataFrame:
     """Predicted failure probability of every finished job, from a model trained on other applications.
 
     A standardised logistic regression is fitted on the training applications' jobs and
-    applied to all jobs; ``held_out`` marks the jobs of applications it never saw.
+    applied to all jobs; ``held_out`` marks the jobs of applications it never saw. Without both failed and
+    successful jobs to train on there is no model, and ``probability`` and ``predicted`` are null.
     """
     jobs = job_features(events).withColumn("held_out", held_out(F.col("app_id")))
     cols = _features(jobs)
     train = jobs.filter(~F.col("held_out"))
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes")).first()
-    if stats.n == 0 or stats.classes < 2:
-        rate = train.agg(F.avg("label")).first()[0] or 0.0
+    if train.agg(F.countDistinct("label")).first()[0] < 2:
         return jobs.select("app_id", "job_id", F.col("label").cast("int").alias("failed"),
-                           F.lit(float(rate)).alias("probability"), F.lit(int(rate >= 0.5)).alias("predicted"),
+                           F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("predicted"),
                            "held_out")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
@@ -163,15 +162,14 @@ def stage_duration_forecast(events: DataFrame) -> DataFrame:
     """Predicted duration of every completed stage attempt, from a model trained on other applications.
 
     A linear model of log duration on log task count, log bytes and application
-    settings; ``held_out`` marks stage attempts of applications it never saw.
+    settings; ``held_out`` marks stage attempts of applications it never saw. With fewer than two stage attempts to
+    train on there is no model, and ``predicted_ms`` is null.
     """
     stages = stage_features(events).withColumn("held_out", held_out(F.col("app_id")))
     train = stages.filter(~F.col("held_out"))
     if train.limit(2).count() < 2:
-        mean = train.agg(F.avg("label")).first()[0] or 0.0
-        predicted = F.lit(float(mean))
         return stages.select("app_id", "stage_id", "stage_attempt_id", "duration_ms",
-                             F.round(F.expm1(predicted)).cast("bigint").alias("predicted_ms"), "held_out")
+                             F.lit(None).cast("bigint").alias("predicted_ms"), "held_out")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=_features(stages), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -70,3 +70,16 @@ def test_split_is_by_application(spark):
     df = spark.createDataFrame([(f"app_{i}",) for i in range(400)], "app_id string")
     share = df.select(MD.held_out(F.col("app_id")).cast("double").alias("h")).agg(F.avg("h")).first()[0]
     assert 0.15 < share < 0.35
+
+
+def test_no_prediction_without_a_model(spark):
+    # Made-up records: one application with one successful job of one stage.
+    logs = events(spark, [
+        ("app_1", {"Event": "SparkListenerJobStart", "Job ID": 0, "Stage IDs": [0]}),
+        ("app_1", {"Event": "SparkListenerStageCompleted", "Stage Info": {
+            "Stage ID": 0, "Stage Attempt ID": 0, "Number of Tasks": 1, "Submission Time": 1000, "Completion Time": 1500}}),
+        ("app_1", {"Event": "SparkListenerJobEnd", "Job ID": 0, "Job Result": {"Result": "JobSucceeded"}})])
+    job, = MD.job_failure_classifier(logs).collect()
+    assert (job.failed, job.probability, job.predicted) == (0, None, None)
+    stage, = MD.stage_duration_forecast(logs).collect()
+    assert (stage.duration_ms, stage.predicted_ms) == (500, None)
