@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -26,6 +27,16 @@ def shingles(words: list[bytes], length: int) -> list[bytes]:
     return list(map(b" ".join, zip(*(words[i:] for i in range(length)))))
 
 
+def byte_pieces(data: bytes, separator: bytes, size: int = _PIECE_BYTES) -> Iterator[bytes]:
+    """Parts of about ``size`` bytes that end at a separator, so that long texts are handled a part at a time."""
+    start = 0
+    while start < len(data):
+        end = data.find(separator, start + size)
+        end = len(data) if end < 0 else end + len(separator)
+        yield data[start:end]
+        start = end
+
+
 def hashes(items: list[bytes], seed: int = 0) -> np.ndarray:
     """XXH64 of each item as unsigned 64-bit integers."""
     return np.fromiter(map(xxhash.xxh64_intdigest, items, repeat(seed)), np.uint64, len(items))
