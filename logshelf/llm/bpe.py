@@ -12,6 +12,7 @@ import base64
 import functools
 import hashlib
 import os
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -50,6 +51,11 @@ class ByteBPE:
         self._fit = functools.lru_cache(_MEMO_SIZE)(self._longest_fit)
         self._parts = functools.lru_cache(_MEMO_SIZE)(self._halves)
 
+    def forget(self) -> None:
+        """Free the memory of remembered decisions."""
+        self._fit.cache_clear()
+        self._parts.cache_clear()
+
     def _halves(self, token: str) -> list[str] | None:
         """The two parts whose merge completes a token; None if merging its bytes never makes it."""
         parts, none = list(token), len(self.ranks)
@@ -122,10 +128,9 @@ class ByteBPE:
 
 
 @functools.lru_cache(maxsize=2)
-def _codec(content: bytes) -> tuple[ByteBPE, ChunkEncoder]:
+def _codec(content: bytes) -> ByteBPE:
     """Codec of a rank file's content, built once per worker process."""
-    codec = ByteBPE(parse_ranks(content))
-    return codec, ChunkEncoder(codec.encode)
+    return ByteBPE(parse_ranks(content))
 
 
 def _read_ranks(ranks_path: str | None) -> bytes:
@@ -140,13 +145,19 @@ def encode_text(text: Column, ranks_path: str | None = None) -> Column:
     """
     content = _read_ranks(ranks_path)
 
-    def batch(texts: pa.Array) -> pa.Array:
-        encoder = _codec(content)[1]
-        ids = [encoder.ids(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, "<i4"), *ids])))
+    def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(content)
+        encoder = ChunkEncoder(codec.encode)
+        try:
+            for texts in batches:
+                ids = [encoder.ids(t) for t in texts.to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                               pa.array(np.concatenate([np.zeros(0, "<i4"), *ids])))
+        finally:  # worker processes outlive their tasks
+            codec.forget()
 
-    return F.arrow_udf(batch, "array<int>")(text)
+    return F.arrow_udf(task, "array<int>")(text)
 
 
 def digest_ids(ids: Column, ranks_path: str | None = None) -> Column:
@@ -154,7 +165,7 @@ def digest_ids(ids: Column, ranks_path: str | None = None) -> Column:
     content = _read_ranks(ranks_path)
 
     def batch(lists: pa.Array) -> pa.Array:
-        codec, rows = _codec(content)[0], []
+        codec, rows = _codec(content), []
         for value in lists:
             own = value.values.to_numpy(zero_copy_only=False).tolist() if value.is_valid else []
             rows.append((len(own), hashlib.sha256(",".join(map(str, own)).encode()).hexdigest(),

@@ -8,6 +8,7 @@ cut there, and a chunk that a worker has met before needs no encoding.
 from __future__ import annotations
 
 import re
+import sys
 from array import array
 from collections.abc import Callable
 
@@ -16,22 +17,38 @@ import numpy as np
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # A plain word with signs behind it. Split patterns part the two unless there is an apostrophe.
 _WORD_AND_SIGNS = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
-_CACHED_CHUNKS = 600_000
 _CACHED_CHARS = 64
+#: Memory that an encoder may use to remember chunks.
+CACHE_BYTES = 96 << 20
+_ENTRY_BYTES = 120
 
 
 class ChunkEncoder(dict):
     """Token ids of texts, given a function that encodes a short text.
 
-    Maps chunks to their packed ids. The cache starts anew when it is full, which costs time but changes no
-    result.
+    Maps chunks to their packed ids, in two generations: when the younger has used up half of ``cache_bytes``, it
+    becomes the older one, of which only chunks that are met again live on.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], cache_bytes: int = CACHE_BYTES):
         super().__init__()
         self._encode = encode
+        self._half = cache_bytes // 2
+        self._used = 0
+        self._older: dict[str, bytes] = {}
+
+    def _remember(self, chunk: str, ids: bytes) -> None:
+        self._used += _ENTRY_BYTES + sys.getsizeof(chunk) + sys.getsizeof(ids)
+        if self._used > self._half:
+            self._older, self._used = dict(self), 0
+            self.clear()
+        self[chunk] = ids
 
     def __missing__(self, chunk: str) -> bytes:
+        ids = self._older.get(chunk)
+        if ids is not None:
+            self._remember(chunk, ids)
+            return ids
         # Keys leave out a chunk's leading space. A text's first chunk has none, and is marked by a line break,
         # with which no other chunk starts.
         parts = _WORD_AND_SIGNS.fullmatch(chunk)
@@ -40,9 +57,7 @@ class ChunkEncoder(dict):
         else:
             ids = array("i", self._encode(chunk[1:] if chunk[0] == "\n" else " " + chunk)).tobytes()
         if len(chunk) <= _CACHED_CHARS:
-            if len(self) >= _CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = ids
+            self._remember(chunk, ids)
         return ids
 
     def ids(self, text: str | None) -> np.ndarray:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.llm import words as W
+from logshelf.llm.scratch import Scratch
 
 # Word characters are ASCII letters and digits and all of Unicode beyond ASCII.
-_SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_TO_SPACE = bytes(0x20 if s else b for b, s in enumerate(_SEPARATORS))
-#: Most benchmark characters that one pass over the documents searches for; larger benchmarks take more passes.
+_TO_SPACE = bytes(0x20 if b < 128 and not chr(b).isalnum() else b for b in range(256))
+#: Benchmark characters that one pass over the documents searches for; larger benchmarks take more passes.
 BLOCK_CHARS = 16_000_000
 
 
@@ -33,7 +34,7 @@ def _shingle_set(text: str, length: int) -> set[bytes]:
 
 def _shingle_hashes(text: str | None, length: int) -> np.ndarray:
     """Distinct hashes of the shingles of a text, ascending."""
-    hashed = W.word_hashes(text.lower() if text else None, _SEPARATORS)
+    hashed = W.word_hashes(text.lower() if text else None, _TO_SPACE)
     if not len(hashed):
         return hashed
     starts = np.arange(max(1, len(hashed) - length + 1))
@@ -90,23 +91,32 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     shingle, so a very short item is found only in documents that consist of it. Null and empty texts,
     on either side, match nothing. Repeated documents or items each give a row.
 
-    The benchmark is a query set: it is read in blocks of at most ``BLOCK_CHARS`` characters (or one item), and each
-    block is searched for in one pass over the documents, without a shuffle.
+    The benchmark is a query set: it is read in blocks of about ``BLOCK_CHARS`` characters (or one item). Each block is
+    searched for in one pass over the documents, without a shuffle, and its matches are written before the next is read.
+    If both id columns have one name, the items' gets ``item_`` in front.
     """
-    items = benchmark.select(benchmark[item_col].alias("item"), benchmark[item_text_col].alias("text")).filter(
-        F.length("text") > 0)
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = ceil(total / (BLOCK_CHARS / 2))
-    out_schema = (f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, "
-                  f"`{item_col}` {benchmark.schema[item_col].dataType.simpleString()}, containment double")
+    scratch = Scratch(docs.sparkSession)
+    item_name = item_col if item_col != id_col else f"item_{item_col}"
+    item_type = benchmark.schema[item_col].dataType
+    out_schema = (f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, `{item_name}` {item_type.simpleString()}, "
+                  "containment double")
     texts = docs.select(docs[id_col], docs[text_col])
-    found = docs.sparkSession.createDataFrame([], out_schema)
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = ItemIndex([(r["item"], r["text"]) for r in part], shingle_words, containment)
-        found = found.union(texts.mapInArrow(_search(index, docs.schema[id_col].name, item_col,
-                                                     benchmark.schema[item_col].dataType), out_schema))
-    return found
+    found, block, size = [], [], 0
+
+    def search() -> None:
+        index = ItemIndex(block, shingle_words, containment)
+        found.append(scratch.save(texts.mapInArrow(_search(index, id_col, item_name, item_type), out_schema), "benchmark-matches"))
+
+    for item, text in benchmark.select(benchmark[item_col], benchmark[item_text_col]).toLocalIterator():
+        if text:
+            block.append((item, text))
+            size += len(text)
+        if size >= BLOCK_CHARS:
+            search()
+            block, size = [], 0
+    if block:
+        search()
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], out_schema)
 
 
 def _search(index: ItemIndex, id_name: str, item_name: str, item_type):

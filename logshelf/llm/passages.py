@@ -147,14 +147,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     id_schema = f"id {id_type}, copy bigint"
     path_schema = f"{id_schema}, name bigint, content bigint, start int, more int"
     found = texts.mapInArrow(_path_rows(window, min(_MINIMIZER_WORDS, window)), path_schema)
-    repeated = found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
+    # Lists of names are written before they are joined: Spark splits a join on a frequent name, but not below an aggregate.
+    repeated = scratch.save(found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name"), "repeated-names")
     shared = scratch.save(found.join(repeated, "name"), "shared-paths")
 
     # Of paths with equal words all but the first are copies as a whole.
     firsts = scratch.save(shared.groupBy("name", "content").agg(
         F.min(F.struct("id", "copy", "start")).alias("first"), F.min("more").alias("more")), "distinct-paths")
     straight = _later(shared, firsts.drop("more"), ["name", "content"]).select("id", "copy", "start", "more")
-    branching = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
+    branching = scratch.save(firsts.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name"), "branching-names")
     opened = firsts.join(branching, "name").select("first.*", "more").groupBy("id", "copy").agg(
         F.collect_list(F.struct("start", "more")).alias("spans"))
     windows = scratch.save(
@@ -165,7 +166,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     single = _later(windows, first, ["name", "content"]).select("id", "copy", "start", F.lit(0).alias("more"))
     spans = scratch.save(straight.union(single).groupBy("id", "copy").agg(
         F.collect_list(F.struct("start", "more")).alias("spans")), "repeated-spans")
-    for table in (shared, firsts, windows):
+    for table in (repeated, shared, firsts, branching, windows):
         scratch.drop(table)
 
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:

@@ -52,8 +52,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     # Hashes are compared by their upper bits, which also deal them out, then whole.
     by_source = _ranked(rows.withColumnRenamed("size", "bytes").withColumn("unit", unit), ["source"],
                         ["unit", "key", "id", "bytes", "text_crc32"], F.col("unit"), ranges)
+    # Each source starts at a place of its own, or all small sources would meet at the same few points.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 11) / F.lit(float(1 << 53))
     line = Scratch(spark).save(by_source.select(
-        "id", "source", "bytes", "text_crc32", "key", ((F.col("rank") + 0.5) / F.col("size")).alias("at"),
+        "id", "source", "bytes", "text_crc32", "key", ((F.col("rank") + offset) / F.col("size")).alias("at"),
         F.lit(0).alias("all")), "mixture-line")
     placed = _ranked(line, ["all"], ["at", "source", "key", "id", "bytes", "text_crc32"], F.col("at"), ranges)
     exact = F.expr(f"(rank * {shards}) div size")

@@ -12,7 +12,7 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,8 @@ def _byte_letters() -> dict[int, str]:
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> ChunkEncoder:
-    """Encoder for a tokenizer definition, built once per worker process."""
+def _chunk_encoder(definition: str) -> Callable[[str], list[int]]:
+    """Function that encodes a short text by a tokenizer definition, built once per worker process."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -58,7 +58,12 @@ def _encoder(definition: str) -> ChunkEncoder:
             return [t.id for t in model.tokenize(piece)]
         return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkEncoder(encode)
+    return encode
+
+
+def _encoder(definition: str) -> ChunkEncoder:
+    """Encoder whose memory is free again once its task ends."""
+    return ChunkEncoder(_chunk_encoder(definition))
 
 
 def _with_end(ids: np.ndarray) -> bytes:

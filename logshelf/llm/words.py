@@ -80,27 +80,15 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
-# One well-mixed value per byte.
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
-_SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# Bytes that part words, by default: ASCII white space.
+_TO_SPACE = bytes(0x20 if b in range(0x09, 0x0E) else b for b in range(256))
 
 
-def word_hashes(text: str | None, separators: np.ndarray = _SPACES) -> np.ndarray:
-    """One 64-bit hash per word of a text, in order, without making the words.
+def word_hashes(text: str | None, to_space: bytes = _TO_SPACE) -> np.ndarray:
+    """XXH64 of each word of a text, in order, a part of a long text at a time.
 
-    Words are runs of UTF-8 bytes that ``separators`` (a flag per byte value) doesn't mark; by
-    default those of ``split_words``. Long texts are hashed a piece at a time.
+    Words are parted by the UTF-8 bytes that the table ``to_space`` turns into spaces; by default they are those of
+    ``split_words``.
     """
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass") if text else b"", np.uint8)
-    found, start = [np.zeros(0, np.uint64)], 0
-    while start < len(data):
-        end = start + _PIECE_BYTES
-        while end < len(data) and not separators[data[end]]:
-            end += 1
-        piece = data[start:end]
-        inside = np.zeros(len(piece) + 2, np.int8)
-        inside[1:-1] = ~separators[piece]
-        edges = np.flatnonzero(np.diff(inside))
-        found.append(SpanHasher(_BYTE_VALUES[piece]).spans(edges[::2], edges[1::2]))
-        start = end
-    return np.concatenate(found)
+    data = text.encode("utf-8", "surrogatepass").translate(to_space) if text else b""
+    return np.concatenate([np.zeros(0, np.uint64), *(hashes(part.split()) for part in byte_pieces(data, b" "))])

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from logshelf.llm import (
     bpe, decontamination, language, passages, quality, shards, simhash, token_files, url_filter, vectors)
+from logshelf.llm.chunks import ChunkEncoder
 from logshelf.llm.components import connected_components
 from logshelf.llm.scratch import Scratch
 
@@ -126,6 +127,16 @@ def test_repeated_passages(docs, texts):
     assert all(r["text"] == texts[i] for i, r in left.items() if not expected[i][1])
 
 
+def test_passages_that_differ_in_one_long_word(spark):
+    # Two words whose letters alternate in opposite ways: simple rolling hashes take them for equal.
+    flips = [bin(i).count("1") % 2 for i in range(1 << 12)]
+    a, b = ("".join("ab"[x ^ y] for x in flips) for y in (0, 1))
+    rest = " ".join(WORDS[:19])
+    docs = spark.createDataFrame([(1, f"{a} {rest}"), (2, f"{b} {rest}"), (3, f"{a} {rest}")], "doc_id bigint, text string")
+    found = passages.remove_repeated_passages(docs).select("doc_id", "n_removed").collect()
+    assert sorted(map(tuple, found)) == [(1, 0), (2, 0), (3, 20)]
+
+
 def test_passages_with_repeated_ids(spark):
     text, other = prose(random.Random(2), 40), prose(random.Random(3), 40)
     rows = [(1, text), (1, text), (1, other), (None, other)]
@@ -204,7 +215,8 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
 
 
 def test_byte_bpe_equals_the_reference_tokenizer(docs, texts):
-    codec, encoder = bpe._codec(bpe._read_ranks(None))
+    codec = bpe.ByteBPE(bpe.parse_ranks(bpe._read_ranks(None)))
+    encoder = ChunkEncoder(codec.encode, cache_bytes=10_000)
     ranks = {t: r for r, t in codec.tokens.items()}
     expected = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng, tokens = random.Random(6), [t.decode() for t in ranks if t.decode("utf-8", "ignore").encode() == t]
@@ -267,6 +279,13 @@ def test_shards_match_the_mixture(docs, texts):
         assert all(abs(own[s] - n / 4) <= 2 for s in range(4))
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    rows = [(i, f"text {i}", "large" if i % 2 else f"site {i}") for i in range(4000)]
+    placed = shards.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), 8).collect()
+    small = Counter(r["shard"] for r in placed if r["doc_id"] % 2 == 0)
+    assert len(small) == 8 and min(small.values()) > 190 and max(small.values()) < 310
+
+
 def test_benchmark_items_in_long_documents(spark, docs):
     rng = random.Random(11)
     items = [prose(rng, n) for n in (5, 12, 40)]
