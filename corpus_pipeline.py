@@ -47,9 +47,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``folder``, each written before the next one reads it."""
+    """All stages over the ``documents`` table in ``folder``, each written before the next one reads it.
+
+    A stage's table is removed once the next one is written.
+    """
     scratch = Scratch(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, folder), name.replace(" ", "-"))
+        before, docs = docs, scratch.save(stage(spark, docs, folder), name.replace(" ", "-"))
+        scratch.drop(before)
     return docs
