@@ -96,9 +96,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     scratch, runs = Scratch(spark), LineRuns(spark)
     key = row_key(docs, id_col, text_col)
-    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key.alias("key"),
-                        F.split(F.coalesce(docs[text_col], F.lit("")), "\n").alias("lines"))
-    found = texts.filter("key.id is not null").select("key.*", F.posexplode("lines").alias("at", "line")).select(
+    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key.alias("key"))
+    own_lines = F.split(F.coalesce(F.col(f"row.`{text_col}`"), F.lit("")), "\n")
+    found = texts.filter("key.id is not null").select("key.*", F.posexplode(own_lines).alias("at", "line")).select(
         "id", "copy", "at", line_key(F.col("line")).alias("line")).filter(F.char_length("line") >= min_chars)
     # Half of a SHA-256 tells any two lines apart.
     lines = scratch.save(found.select("id", "copy", "at", F.unhex(F.left(F.sha2("line", 256), F.lit(32))).alias("hash")),
@@ -111,15 +111,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if end is not None:
             batch = batch.filter(F.col("id") <= F.lit(end))
         runs.add(batch.groupBy("hash").agg(F.min("id").alias("first")))
-    # Joined by hash and document, a line that very many documents hold is spread over all tasks.
-    firsts = runs.table().select("hash", F.col("first").alias("id"))
+    # Joined by hash and document, a line that very many documents hold is spread over all tasks. Both this list and
+    # that of repeated lines grow with the corpus, so neither is broadcast.
+    firsts = runs.table().select("hash", F.col("first").alias("id")).hint("merge")
     gone = scratch.save(lines.join(firsts, ["hash", "id"], "left_anti").groupBy(F.struct("id", "copy").alias("of")).agg(
         F.collect_set("at").alias("gone")), "repeated-lines")
     runs.remove()
     scratch.drop(lines)
+    joined = texts.join(gone.hint("merge"), texts["key"] == gone["of"], "left").select("row", "gone", own_lines.alias("lines"))
     size = F.size("lines")
     stay = F.array_except(F.sequence(F.lit(0), size - 1), "gone")
-    joined = texts.join(gone, texts["key"] == gone["of"], "left")
     kept = F.when(F.col("gone").isNull(), F.col(f"row.`{text_col}`")).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n"))
     own = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("kept", "n_lines", "n_dropped")]
