@@ -32,41 +32,43 @@ def read_events(spark: SparkSession, root: str, schema: str = "`Event` STRING",
 
 
 def failed_jobs(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return E.failed_jobs(read_events(spark, root, E.FAILED_JOBS_SCHEMA, zone))
+    return E.failed_jobs(read_events(spark, root, E.FAILED_JOBS_SCHEMA, zone, containing=[E.JOB_END]))
 
 
 def skewed_stages(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return E.skewed_stages(read_events(spark, root, E.STAGE_RUNTIME_SCHEMA, zone))
+    return E.skewed_stages(read_events(spark, root, E.STAGE_RUNTIME_SCHEMA, zone, containing=[E.TASK_END]))
 
 
 def skewed_stages_for_hour(spark: SparkSession, root: str, dt: str, hour: str, zone: str | None = None) -> DataFrame:
     """Skewed stages over the files of one date and hour; other files are not read."""
-    events = read_events(spark, root, E.STAGE_RUNTIME_SCHEMA, zone)
+    events = read_events(spark, root, E.STAGE_RUNTIME_SCHEMA, zone, containing=[E.TASK_END])
     return E.skewed_stages(events.filter((F.col("dt") == dt) & (F.col("hour") == hour)))
 
 
 def slow_deserialization(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return E.slow_deserialization(read_events(spark, root, E.DESERIALIZATION_SCHEMA, zone))
+    return E.slow_deserialization(read_events(spark, root, E.DESERIALIZATION_SCHEMA, zone, containing=[E.TASK_END]))
 
 
 def tagged_apps(spark: SparkSession, root: str, marker: str = E.DEFAULT_TAG_MARKER,
                 zone: str | None = None) -> DataFrame:
-    return E.tagged_apps(read_events(spark, root, E.ENVIRONMENT_SCHEMA, zone), marker)
+    return E.tagged_apps(read_events(spark, root, E.ENVIRONMENT_SCHEMA, zone,
+                                     containing=[E.ENVIRONMENT_UPDATE]), marker)
 
 
 def tagged_skewed_stages(spark: SparkSession, root: str, marker: str = E.DEFAULT_TAG_MARKER,
                          zone: str | None = None) -> DataFrame:
-    return E.tagged_skewed_stages(read_events(spark, root, E.TAGGED_STAGES_SCHEMA, zone), marker)
+    return E.tagged_skewed_stages(read_events(spark, root, E.TAGGED_STAGES_SCHEMA, zone,
+                                              containing=[E.TASK_END, E.ENVIRONMENT_UPDATE]), marker)
 
 
 def stage_throughput(spark: SparkSession, root: str, min_mib: int = 10240, zone: str | None = None) -> DataFrame:
-    return E.stage_throughput(read_events(spark, root, E.THROUGHPUT_SCHEMA, zone), min_mib)
+    return E.stage_throughput(read_events(spark, root, E.THROUGHPUT_SCHEMA, zone, containing=[E.TASK_END]), min_mib)
 
 
 # ---------------------------------------------------------------- task reports
 def task_records(spark: SparkSession, root: str, zone: str | None = None, lineage: bool = False) -> DataFrame:
     """Flat TaskEnd records (copies kept) of the event logs at ``root``."""
-    return TK.task_records(read_events(spark, root, TK.TASK_SCHEMA, zone, lineage=lineage))
+    return TK.task_records(read_events(spark, root, TK.TASK_SCHEMA, zone, containing=[E.TASK_END], lineage=lineage))
 
 
 def distinct_tasks(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
@@ -175,31 +177,37 @@ def app_summary(spark: SparkSession, root: str, zone: str | None = None) -> Data
 
 
 def job_durations(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.job_durations(read_events(spark, root, AP.JOB_SCHEMA, zone))
+    return AP.job_durations(read_events(spark, root, AP.JOB_SCHEMA, zone, containing=[AP.JOB_START, E.JOB_END]))
 
 
 def stage_retries(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.stage_retries(read_events(spark, root, AP.STAGE_INFO_SCHEMA, zone))
+    return AP.stage_retries(read_events(spark, root, AP.STAGE_INFO_SCHEMA, zone,
+                                        containing=[AP.STAGE_SUBMITTED, AP.STAGE_COMPLETED]))
 
 
 def stage_critical_path(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.stage_critical_path(read_events(spark, root, AP.STAGE_INFO_SCHEMA, zone))
+    return AP.stage_critical_path(read_events(spark, root, AP.STAGE_INFO_SCHEMA, zone,
+                                              containing=[AP.JOB_START, AP.STAGE_COMPLETED]))
 
 
 def executor_lifetimes(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.executor_lifetimes(read_events(spark, root, AP.EXECUTOR_SCHEMA, zone))
+    return AP.executor_lifetimes(read_events(spark, root, AP.EXECUTOR_SCHEMA, zone,
+                                             containing=[AP.EXECUTOR_ADDED, AP.EXECUTOR_REMOVED]))
 
 
 def sql_plan_profile(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.sql_plan_profile(read_events(spark, root, AP.SQL_EXECUTION_SCHEMA, zone))
+    return AP.sql_plan_profile(read_events(spark, root, AP.SQL_EXECUTION_SCHEMA, zone,
+                                           containing=[AP.SQL_EXECUTION_START]))
 
 
 def app_config_profile(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.app_config_profile(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone, lineage="rows"))
+    return AP.app_config_profile(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone,
+                                             containing=[E.ENVIRONMENT_UPDATE], lineage="rows"))
 
 
 def yarn_tag_counts(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return AP.yarn_tag_counts(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone))
+    return AP.yarn_tag_counts(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone,
+                                          containing=[E.ENVIRONMENT_UPDATE]))
 
 
 # ---------------------------------------------------------------- raw records

@@ -309,8 +309,10 @@ class LogTable:
                     same = S.same_schema(value, current)
                 elif key == "fileformat":
                     same = S.normalize_format(value) == self.format
+                elif key == "logdir":
+                    same = value == current
                 else:
-                    same = str(value).lower() == str(current).lower()
+                    same = value.lower() == str(current).lower()
                 if not same:
                     raise S.LogTableError(f"option {key} is fixed by the table and cannot change per read")
                 continue
@@ -333,7 +335,8 @@ class LogTable:
                 df = df.withColumn("scan_order", F.lit(None).cast("bigint"))
         return df
 
-    def read(self, apps=None, lineage: bool | str = False, **options) -> DataFrame:
+    def read(self, apps=None, lineage: bool | str = False, containing: list[str] | None = None,
+             **options) -> DataFrame:
         """Read the logs as a DataFrame: data columns, then dt, hour and app_id.
 
         ``apps`` (a list of ids or a predicate on ``app_id``) narrows the directory
@@ -345,6 +348,8 @@ class LogTable:
         with a row's position in its split, so ``(split_start, scan_order)`` orders a
         file's rows. (``scan_order`` is not deterministic across re-planning, so Spark
         cannot reuse shuffles of plans that carry it; ask for it only when needed.)
+        ``containing`` lets a read of JSON lines skip, before they are parsed, those that hold none of the given
+        texts; it saves time where a filter drops their records anyway.
         Other keyword arguments are reader options for this read only.
         """
         opts = self._merged_options(options)
@@ -362,25 +367,27 @@ class LogTable:
             frame = read_tfile_frame(self.spark, load_paths, reader_opts, with_keys=keys)
             data_cols = ["key", "value"] if keys else ["value"]
         else:
-            frame, data_cols = self._native_frame(load_paths, schema, reader_opts, entries)
+            frame, data_cols = self._native_frame(load_paths, schema, reader_opts, entries, containing)
         return self._finish(frame, data_cols, zone, lineage, apps)
 
-    def _native_frame(self, load_paths, schema: StructType, opts: dict, entries):
+    def _native_frame(self, load_paths, schema: StructType, opts: dict, entries, containing=None):
         fmt = self.format
+        as_lines = fmt == "json" and wholefile.reads_json_exactly(opts, schema)
         data_cols = [f.name for f in schema.fields]
-        reader = self.spark.read.format(fmt).options(**opts).option("recursiveFileLookup", "true")
+        reader = self.spark.read.format("text" if as_lines else fmt).options(**(_io_options(opts) if as_lines else opts))
+        reader = reader.option("recursiveFileLookup", "true")
         own_breaks = fmt == "text" and not _is_true(opts.get("wholetext", "false")) and "linesep" not in opts
         if own_breaks:
             reader = reader.option("lineSep", "\n")  # by default a lone carriage return would end a line, too
-        native = reader.schema(schema).load(load_paths)
+        native = reader.schema("_line STRING" if as_lines else schema).load(load_paths)
         md = native.metadataColumn("_metadata")
-        cols = [native[f"`{c}`"].alias(c) for c in data_cols]
+        cols = [native[f"`{c}`"].alias(c) for c in (["_line"] if as_lines else data_cols)]
         if own_breaks:
             cols = [F.regexp_replace(native[f"`{c}`"], "\r\\z", "").alias(c) for c in data_cols]
         meta = [md.file_path.alias("_file_path"), md.file_modification_time.alias("_mtime"),
                 md.file_size.alias("_size"), md.file_block_start.alias("_block_start"),
                 md.file_block_length.alias("_block_length")]
-        whole_file = _is_true(opts.get("wholetext", "false")) or _is_true(opts.get("multiline", "false"))
+        whole_file = (_is_true(opts.get("wholetext", "false")) and fmt == "text") or _is_true(opts.get("multiline", "false"))
         if fmt == "csv" and str(opts.get("mode", "")).upper() == "DROPMALFORMED":
             # Judge malformed records on every declared column, whatever a query selects:
             # an always-true filter over all columns keeps them in the scan, so CSV column
@@ -391,6 +398,8 @@ class LogTable:
         if not whole_file:
             native = native.filter(~wholefile.needs_whole_read(md.file_name))
         frame = native.select(*cols, *meta)
+        if as_lines:
+            frame = wholefile.json_rows(frame, schema, opts, _META_COLUMNS, containing)
         if suffixes & _FRAMED_SUFFIXES and not _is_true(opts.get("ignorecorruptfiles", "false")):
             frame = frame.unionByName(self._unreadable_files(load_paths, schema, opts))
         if ".zstd" in suffixes and not whole_file:
@@ -401,7 +410,7 @@ class LogTable:
                 F.col("value").alias("content"), zmd.file_path.alias("_file_path"),
                 zmd.file_modification_time.alias("_mtime"), zmd.file_size.alias("_size"),
                 zmd.file_block_start.alias("_block_start"), zmd.file_block_length.alias("_block_length"))
-            zrows = wholefile.parse_lines(zfiles, fmt, schema, opts, _META_COLUMNS)
+            zrows = wholefile.parse_lines(zfiles, fmt, schema, opts, _META_COLUMNS, containing)
             frame = frame.unionByName(zrows)
         copies = self._copying_statuses(entries)
         if copies:
@@ -412,7 +421,7 @@ class LogTable:
             if whole_file and fmt == "text":
                 crow = cfiles.select(F.col("content").alias(data_cols[0]), *_META_COLUMNS)
             else:
-                crow = wholefile.parse_lines(cfiles, fmt, schema, opts, _META_COLUMNS)
+                crow = wholefile.parse_lines(cfiles, fmt, schema, opts, _META_COLUMNS, containing)
             frame = frame.unionByName(crow)
         return frame, data_cols
 

@@ -16,9 +16,11 @@ suits rolled event-log segments (Spark rolls them at 128 MiB by default).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from logshelf.sources.schema import escape_glob
 
@@ -40,12 +42,14 @@ def content_lines(content: Column, breaks: str = LINE_BREAK_RE) -> Column:
     very end of the text; ``$`` would also match before a last line break).
     """
     trimmed = F.regexp_replace(content, f"({breaks})\\z", "")
-    parts = F.split(trimmed, breaks)
-    return F.when(content == "", F.array().cast("array<string>")).otherwise(parts)
+    # Most files have no carriage returns, and parting them at one character is several times faster.
+    body = F.when(content.endswith("\n"), F.substring(content, F.lit(1), F.char_length(content) - 1)).otherwise(content)
+    return (F.when(content == "", F.array().cast("array<string>"))
+            .when(~content.contains("\r"), F.split(body, "\n")).otherwise(F.split(trimmed, breaks)))
 
 
 def parse_lines(files: DataFrame, fmt: str, schema: StructType, options: dict,
-                keep: list[str]) -> DataFrame:
+                keep: list[str], containing: list[str] | None = None) -> DataFrame:
     """Turn one-row-per-file ``content`` into the rows a native scan would give.
 
     ``files`` has a ``content`` string column and the columns named in ``keep``,
@@ -55,6 +59,8 @@ def parse_lines(files: DataFrame, fmt: str, schema: StructType, options: dict,
     lines = content_lines(F.col("content"), TEXT_BREAK_RE if fmt == "text" else LINE_BREAK_RE)
     if fmt == "text":
         return files.select(F.explode(lines).alias(schema.fields[0].name), *keep)
+    if fmt == "json" and reads_json_exactly(options, schema):
+        return json_rows(files.select(F.explode(lines).alias("_line"), *keep), schema, options, keep, containing)
     records = F.filter(lines, lambda line: ~line.rlike(r"^\s*$"))
     # The parsing functions know no DROPMALFORMED mode, so they mark malformed lines for a filter.
     drop = str(next((v for k, v in options.items() if k.lower() == "mode"), "")).upper() == "DROPMALFORMED"
@@ -79,6 +85,41 @@ def parse_lines(files: DataFrame, fmt: str, schema: StructType, options: dict,
     return parsed_rows.select("_r.*", *keep)
 
 
+def reads_json_exactly(options: dict, schema: StructType) -> bool:
+    """Whether ``json_rows`` can stand for Spark's JSON reader: no other parser mode, no column for malformed text."""
+    opts = {k.lower(): str(v) for k, v in options.items()}
+    corrupt = opts.get("columnnameofcorruptrecord", "_corrupt_record")
+    special = _is_set(opts, "multiline") or {"encoding", "charset", "linesep"} & opts.keys()
+    return not special and opts.get("mode", "PERMISSIVE").upper() == "PERMISSIVE" and corrupt not in schema.fieldNames()
+
+
+def _is_set(opts: dict, name: str) -> bool:
+    return opts.get(name, "false").strip().lower() == "true"
+
+
+def json_rows(lines: DataFrame, schema: StructType, options: dict, keep: list[str], containing: list[str] | None = None) -> DataFrame:
+    """One row of the schema's fields for each non-blank ``_line``, plus the columns named in ``keep``.
+
+    A line that is not exactly one JSON object gives nulls. Spark's JSON reader also takes an object with text behind it,
+    and makes several rows of an array. So a line is parsed as the only element of an array; behind it stands the line's hash,
+    which is lost if anything in the line ends the array early. With ``containing``, lines that hold none of these
+    texts are left out before they are parsed.
+    """
+    line, mark = F.col("_line"), F.xxhash64("_line")
+    lines = lines.filter(~line.rlike(r"^\s*$"))
+    if containing:
+        lines = lines.filter(reduce(Column.__or__, [line.contains(text) for text in containing]))
+    shape = StructType([StructField("records", ArrayType(schema)), StructField("mark", LongType())])
+    opts = {"mode": "PERMISSIVE"} | {k: v for k, v in options.items() if k.lower() not in ("mode", "multiline", "wholetext")}
+    text = F.concat(F.lit('{"records":['), line, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    parsed = lines.select(F.from_json(text, shape, opts).alias("_parsed"), mark.alias("_mark"),
+                          F.ltrim(line).startswith("{").alias("_object"), *keep)
+    one = F.col("_object") & (F.col("_parsed.mark") == F.col("_mark")) & (F.size("_parsed.records") == 1)
+    nothing = F.array(F.lit(None).cast(schema))
+    # Spark moves no filter below a generator, so each line is parsed once.
+    return parsed.select(F.inline(F.when(one, F.col("_parsed.records")).otherwise(nothing)), *keep)
+
+
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
 

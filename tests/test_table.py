@@ -323,6 +323,21 @@ def test_only_lines_of_one_json_object_are_valid(spark):
     assert [r.i for r in df.filter(is_json_object(df["v"])).orderBy("i").collect()] == [0, 1]
 
 
+def test_a_scan_takes_only_lines_of_one_json_object(spark, tmp_path):
+    import zstandard as zstd
+    root = str(tmp_path / "objects")
+    # Lines made up for the test; all but the first two are malformed on purpose.
+    lines = ['{"a":1}', ' {"a":{"b":[1]},"a":2} ', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '[{"a":1},{"a":1}]', '{"a":',
+             '7', '{"a":1}],"mark":1}', "", " "]
+    body = "\n".join(lines)
+    for name, data in (("a", body), ("b._COPYING_", body), ("c.zstd", zstd.compress(body.encode()))):
+        write_file(root, name, data, T0)
+    t = LogTable.create(spark, root, "json", "a INT")
+    assert sorted((r["a"] or 0) for r in t.read().collect()) == [0] * 21 + [1] * 3 + [2] * 3
+    assert t.read(containing=["junk", '{"b"']).count() == 12
+    assert t.read().filter("a > 0").count() == 6
+
+
 def test_whole_file_lines_match_the_line_reader(spark):
     from pyspark.sql import functions as F
 
