@@ -53,8 +53,8 @@ def _settle_copies(pdf: pd.DataFrame) -> pd.DataFrame:
         busy = any((s is None or s < key) and (e is None or key < e) for s, e in spans)
         if not busy:
             spans.append((key, None))
-            done.append((r.root_dir, r.rel_path, r.start_t))
-    return pd.DataFrame(done, columns=["root_dir", "rel_path", "modified_at"])
+            done.append((r.root_dir, r.rel_path, int(r.start_t)))
+    return pd.DataFrame(done, columns=["root_dir", "rel_path", "modified_us"])
 
 
 def apply_changes(listing: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,21 +77,22 @@ def apply_changes(listing: DataFrame, changes: DataFrame) -> DataFrame:
     moves = moves.withColumn("_next", F.lead(_key()).over(last)).withColumn("_first", F.row_number().over(last))
     first_move = moves.filter("_first = 1").select("file_id", _key().alias("_end"))
     original = files.join(first_move, "file_id", "left").select(
-        "root_dir", "rel_path", F.lit(None).cast("timestamp").alias("start_t"),
-        F.lit(None).cast("bigint").alias("start_c"), F.col("_end.t").alias("end_t"), F.col("_end.c").alias("end_c"))
+        "root_dir", "rel_path", F.lit(None).cast("bigint").alias("start_t"),
+        F.lit(None).cast("bigint").alias("start_c"), F.unix_micros("_end.t").alias("end_t"), F.col("_end.c").alias("end_c"))
     moved = moves.filter(F.col("kind") == "complete").select(
-        "root_dir", F.col("new_rel_path").alias("rel_path"), F.col("changed_at").alias("start_t"),
-        F.col("change_id").alias("start_c"), F.col("_next.t").alias("end_t"), F.col("_next.c").alias("end_c"))
+        "root_dir", F.col("new_rel_path").alias("rel_path"), F.unix_micros("changed_at").alias("start_t"),
+        F.col("change_id").alias("start_c"), F.unix_micros("_next.t").alias("end_t"), F.col("_next.c").alias("end_c"))
     segments = original.unionByName(moved).withColumn("kind", F.lit("segment"))
     attempts = eff.filter(F.col("kind") == "copy").join(files.select("file_id", "root_dir"), "file_id").select(
-        "root_dir", F.col("new_rel_path").alias("rel_path"), F.col("changed_at").alias("start_t"),
-        F.col("change_id").alias("start_c"), F.lit(None).cast("timestamp").alias("end_t"),
+        "root_dir", F.col("new_rel_path").alias("rel_path"), F.unix_micros("changed_at").alias("start_t"),
+        F.col("change_id").alias("start_c"), F.lit(None).cast("bigint").alias("end_t"),
         F.lit(None).cast("bigint").alias("end_c"), F.lit("copy").alias("kind"))
     targets = attempts.select("root_dir", "rel_path").distinct()
     history = segments.join(targets, ["root_dir", "rel_path"], "left_semi").unionByName(attempts)
+    # Instants pass through pandas as integers: its local times are ambiguous where clocks are set back.
     copies = history.groupBy("root_dir", "rel_path").applyInPandas(
-        _settle_copies, "root_dir string, rel_path string, modified_at timestamp")
-    return current.unionByName(copies)
+        _settle_copies, "root_dir string, rel_path string, modified_us bigint")
+    return current.unionByName(copies.select("root_dir", "rel_path", F.timestamp_micros("modified_us").alias("modified_at")))
 
 
 def merge_by_key(current: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,14 +115,16 @@ def app_status(files: DataFrame) -> DataFrame:
     """One row per event-log application: in_progress and the latest kept file time.
 
     Files count when they lie directly under the root or in a first-level rolling
-    directory; paths with hidden or underscore segments are ignored.
+    directory; paths with hidden or underscore segments are ignored. A file directly under the root belongs to the
+    same application with or without ``.inprogress`` at its end.
     """
     rel = F.col("rel_path")
     top = P.top_segment(rel)
     flat = P.is_flat(rel)
     rolling = ~flat & top.startswith(P.ROLLING_DIR_PREFIX)
     visible = ~rel.rlike(r"(^|/)[._]")
-    rows = files.filter((flat | rolling) & visible).withColumn("app_id", P.app_id_of_entry(top))
+    rows = files.filter((flat | rolling) & visible).withColumn(
+        "app_id", P.app_id_of_entry(F.when(flat, F.regexp_replace(rel, r"\.inprogress\z", "")).otherwise(top)))
     marker = (flat & rel.endswith(".inprogress")) | (
         rolling & (P.leaf_segment(rel) == F.concat(F.lit("appstatus_"), F.col("app_id"), F.lit(".inprogress"))))
     return rows.groupBy("app_id").agg(

@@ -74,13 +74,14 @@ def task_records(events: DataFrame) -> DataFrame:
     return events.filter(F.col("Event") == TASK_END).select("app_id", "dt", *cols, *lineage)
 
 
-def distinct_tasks(records: DataFrame) -> DataFrame:
+def distinct_tasks(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per task key; the copy from the latest-modified file wins.
 
     Copies normally agree; when they differ, the latest file (then the latest
     position in it) decides. Needs the lineage columns when copies may differ.
+    ``columns`` names those wanted beside the key; by default all are carried along.
     """
-    value_cols = [c for c in TASK_COLUMNS if c not in ("stage_id", "stage_attempt_id", "task_id")] + ["dt"]
+    value_cols = columns or [c for c in TASK_COLUMNS if c not in ("stage_id", "stage_attempt_id", "task_id")] + ["dt"]
     order_cols = [c for c in ("file_modified_at", "source_path", "split_start", "scan_order") if c in records.columns]
     order = F.struct(*order_cols) if order_cols else F.lit(0)
     latest = F.max_by(F.struct(*value_cols), order).alias("_t")

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators import apps as AP
+from logshelf.operators import capacity as CP
 from logshelf.operators import eventlog as E
+from logshelf.operators import failures as FL
 from logshelf.operators import models as MD
 from logshelf.operators import records as R
 from logshelf.operators import tasks as TK
-from logshelf.sources import versions
+from logshelf.sources import health, versions
 from logshelf.sources.table import LogTable
 
 
@@ -71,9 +73,9 @@ def task_records(spark: SparkSession, root: str, zone: str | None = None, lineag
     return TK.task_records(read_events(spark, root, TK.TASK_SCHEMA, zone, containing=[E.TASK_END], lineage=lineage))
 
 
-def distinct_tasks(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    """One row per task, the copy from the latest-modified file winning."""
-    return TK.distinct_tasks(task_records(spark, root, zone, lineage=True))
+def distinct_tasks(spark: SparkSession, root: str, zone: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """One row per task, the copy from the latest-modified file winning, with its key and the wanted columns."""
+    return TK.distinct_tasks(task_records(spark, root, zone, lineage=True), columns)
 
 
 def task_table(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
@@ -125,7 +127,11 @@ def task_failure_reasons(spark: SparkSession, root: str, zone: str | None = None
 
 
 def executor_hotspots(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
-    return TK.executor_hotspots(distinct_tasks(spark, root, zone))
+    return TK.executor_hotspots(distinct_tasks(spark, root, zone, ["host", "reason", "run_ms"]))
+
+
+def peak_running_tasks(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return CP.peak_running_tasks(distinct_tasks(spark, root, zone, ["launch_time", "finish_time"]))
 
 
 def spill_heavy_stages(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
@@ -176,6 +182,15 @@ def app_summary(spark: SparkSession, root: str, zone: str | None = None) -> Data
     return AP.app_summary(read_events(spark, root, AP.APP_SUMMARY_SCHEMA, zone))
 
 
+def recurring_app_slowdowns(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return CP.recurring_app_slowdowns(app_summary(spark, root, zone))
+
+
+def job_failure_causes(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    events = read_events(spark, root, FL.JOB_FAILURE_SCHEMA, zone, containing=FL.JOB_FAILURE_EVENTS)
+    return FL.job_failure_causes(events, distinct_tasks(spark, root, zone, ["reason", "class_name", "host"]))
+
+
 def job_durations(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     return AP.job_durations(read_events(spark, root, AP.JOB_SCHEMA, zone, containing=[AP.JOB_START, E.JOB_END]))
 
@@ -211,6 +226,11 @@ def yarn_tag_counts(spark: SparkSession, root: str, zone: str | None = None) ->
 
 
 # ---------------------------------------------------------------- raw records
+def log_health_report(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """Applications whose event logs can't be read in full, and the records of all others."""
+    return health.application_health(event_table(spark, root, zone=zone))
+
+
 def raw_lines(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     """The log lines at ``root`` read as text, with source_path and partitions."""
     return LogTable.create(spark, root, "text", None, False, zone).read(lineage=True)

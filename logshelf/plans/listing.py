@@ -77,6 +77,11 @@ def validate_log_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.validate(spark, read_table(spark, tables_dir, "log_roots"))
 
 
+def read_option_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings of one catalog entry that a read of another would refuse as options."""
+    return catalog.read_option_conflicts(spark, read_table(spark, tables_dir, "log_roots"))
+
+
 LINE_ROOTS = {
     "/data/logs/spark-events": "json_lines",
     "/data/logs/service-json": "json_lines",

@@ -46,11 +46,21 @@ def parse_ddl(ddl: str) -> StructType:
     return schema
 
 
-def same_schema(a: str | None, b: str | None) -> bool:
-    """Whether two DDL schemas mean the same, however they are spelled."""
-    if is_blank(a) or is_blank(b):
-        return is_blank(a) and is_blank(b)
-    return parse_ddl(a) == parse_ddl(b)
+#: Settings fixed by a table, in the order in which conflicts are reported. A read may restate them, but not change them.
+FIXED_SETTINGS = ("logDir", "fileFormat", "inferSchema", "schema")
+
+
+def normal_setting(name: str, value: str | bool | None) -> str:
+    """A fixed setting in a form that is equal exactly if it means the same.
+
+    The log directory counts exactly, the format in any letter case, a null inference flag as false, and a schema by what it
+    declares: a blank one is none.
+    """
+    if name == "schema":
+        return "" if is_blank(value) else parse_ddl(value).json()
+    if name == "inferSchema":
+        return str(value or False).strip().lower()
+    return normalize_format(value) if name == "fileFormat" else str(value)
 
 
 def reserved_fields(schema: StructType) -> list[str]:

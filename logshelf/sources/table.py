@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json as _json
 import os
+from collections.abc import Iterator
 from functools import reduce
 from dataclasses import dataclass, field, replace
 
@@ -29,7 +30,8 @@ from logshelf.sources import wholefile
 from logshelf.sources.tfile import read_tfile_frame
 
 # Options fixed by the table description; a read may restate them but not change them.
-_FIXED = {"logdir": "root", "fileformat": "format", "inferschema": "infer_schema", "schema": "schema"}
+_FIXED = {name.lower(): (name, attribute) for name, attribute in
+          zip(S.FIXED_SETTINGS, ("root", "format", "infer_schema", "schema"))}
 _ZONE_OPTION = "partitiontimezone"
 _HADOOP_PREFIX = "hadoop."
 _META_COLUMNS = ["_file_path", "_mtime", "_size", "_block_start", "_block_length"]
@@ -222,6 +224,18 @@ class LogTable:
                 level = level + "/*"
         return found
 
+    def _empty_statuses(self, load_paths) -> list[tuple[str, int, int]]:
+        """Zero-byte files, which Spark's file sources list but never read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(load_paths)
+        jvm = self.spark.sparkContext._jvm
+        listed = self.spark.createDataFrame([(chunk,) for chunk in self._listed_paths(files)], "paths string").select(
+            F.explode(F.split("paths", "\u0000")).alias("value"))
+        read = files.select(files.metadataColumn("_metadata").file_path.alias("read"))
+        fs, _ = self._fs()
+        empty = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["value"])) for r in
+                 listed.join(read, P.decoded_path(listed["value"]) == P.decoded_path(read["read"]), "left_anti").collect()]
+        return [(p.toString(), int(fs.getFileStatus(p).getModificationTime()), 0) for p in empty if fs.exists(p)]
+
     def _first_level(self) -> list[tuple[str, bool]]:
         fs, path = self._fs()
         return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(path)]
@@ -244,7 +258,7 @@ class LogTable:
     def files(self, apps=None) -> DataFrame:
         """Listing of the kept files: path, rel_path, app_id, dt, hour, size, modified_at.
 
-        Reads no file contents. Zero-byte files are not listed by Spark's file index.
+        Reads no file contents.
         """
         zone = check_time_zone(self.spark, self.time_zone)
         schema = "path string, rel_path string, size bigint, modified_at timestamp, dt string, hour string, app_id string"
@@ -256,9 +270,9 @@ class LogTable:
         load_paths = self._load_paths(entries)
         listed = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                   .load(load_paths).select("path", "length", "modificationTime"))
-        copies = self._copying_statuses(entries)
-        if copies:
-            extra = self.spark.createDataFrame(copies, "path string, mtime_ms long, length long").select(
+        others = self._copying_statuses(entries) + self._empty_statuses(load_paths)
+        if others:
+            extra = self.spark.createDataFrame(others, "path string, mtime_ms long, length long").select(
                 "path", "length", F.timestamp_millis("mtime_ms").alias("modificationTime"))
             listed = listed.unionByName(extra)
         rel = P.relative_path(F.col("path"), self.root)
@@ -304,15 +318,8 @@ class LogTable:
         opts = dict(self.options)
         for key, value in _lower_keys(per_read).items():
             if key in _FIXED:
-                current = getattr(self, _FIXED[key])
-                if key == "schema":
-                    same = S.same_schema(value, current)
-                elif key == "fileformat":
-                    same = S.normalize_format(value) == self.format
-                elif key == "logdir":
-                    same = value == current
-                else:
-                    same = value.lower() == str(current).lower()
+                name, attribute = _FIXED[key]
+                same = S.normal_setting(name, value) == S.normal_setting(name, getattr(self, attribute))
                 if not same:
                     raise S.LogTableError(f"option {key} is fixed by the table and cannot change per read")
                 continue
@@ -412,6 +419,13 @@ class LogTable:
                 zmd.file_block_start.alias("_block_start"), zmd.file_block_length.alias("_block_length"))
             zrows = wholefile.parse_lines(zfiles, fmt, schema, opts, _META_COLUMNS, containing)
             frame = frame.unionByName(zrows)
+        if whole_file and fmt == "text":
+            empty = self._empty_statuses(load_paths)
+            if empty:
+                found = self.spark.createDataFrame(empty, "_file_path string, mtime_ms long, _size long")
+                frame = frame.unionByName(found.select(
+                    F.lit("").alias(data_cols[0]), "_file_path", F.timestamp_millis("mtime_ms").alias("_mtime"), "_size",
+                    F.lit(0).cast("long").alias("_block_start"), F.col("_size").alias("_block_length")))
         copies = self._copying_statuses(entries)
         if copies:
             cfiles = wholefile.read_copying_files(self.spark, copies).select(
@@ -425,19 +439,18 @@ class LogTable:
             frame = frame.unionByName(crow)
         return frame, data_cols
 
-    def _listed_suffixes(self, df: DataFrame) -> set[str]:
-        """Suffixes of the files that a scan's index listed (no second listing).
+    def _listed_paths(self, df: DataFrame) -> Iterator[str]:
+        """Paths that a scan's index listed, without a second listing.
 
-        The paths cross from the JVM as joined strings of at most ``_LIST_CHUNK`` paths,
-        not one call per file.
+        They cross from the JVM as strings of up to ``_LIST_CHUNK`` paths joined by NUL, not one call per file.
         """
         files = df._jdf.inputFiles()
         join = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join
-        found: set[str] = set()
-        for start in range(0, len(files), _LIST_CHUNK):
-            paths = join("\u0000", files[start:start + _LIST_CHUNK]).split("\u0000")
-            found.update(os.path.splitext(p)[1] for p in paths)
-        return found
+        return (join("\u0000", files[start:start + _LIST_CHUNK]) for start in range(0, len(files), _LIST_CHUNK))
+
+    def _listed_suffixes(self, df: DataFrame) -> set[str]:
+        """Suffixes of the files that a scan's index listed."""
+        return {os.path.splitext(p)[1] for paths in self._listed_paths(df) for p in paths.split("\u0000")}
 
     def _unreadable_files(self, load_paths, schema: StructType, opts: dict) -> DataFrame:
         """Kept files in Spark's own LZ4/Snappy/LZF event-log framing, as rows that fail when read.

@@ -64,10 +64,25 @@ def test_merge_by_key_is_idempotent(spark):
 
 def test_app_status(spark):
     rows = [("eventlog_v2_x/events_1_x", BASE), ("eventlog_v2_x/appstatus_x.inprogress", BASE),
-            ("y.zstd", BASE), ("z.inprogress", BASE), ("_tmp/w", BASE), ("dir/part-0", BASE)]
+            ("y.zstd", BASE), ("z.inprogress", BASE), ("y.inprogress", BASE), ("_tmp/w", BASE), ("dir/part-0", BASE)]
     files = spark.createDataFrame(rows, "rel_path string, modified_at timestamp")
     got = {r.app_id: (r.in_progress, r.last_modified) for r in C.app_status(files).collect()}
-    assert got == {"x": (True, BASE), "y": (False, BASE), "z.inprogress": (True, None)}
+    assert got == {"x": (True, BASE), "y": (True, BASE), "z": (True, None)}
+
+
+def test_copies_keep_their_instant_where_clocks_are_set_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    listing = spark.sql("SELECT 1L file_id, '/r' root_dir, 'a' rel_path, timestamp_seconds(0) modified_at")
+    instants = [1793511000 + h * 3600 for h in range(3)]  # around 1 November 2026, 06:00 UTC
+    changes = [(i, 1, "copy", t, f"b{i}") for i, t in enumerate(instants)]
+    feed = spark.createDataFrame(changes, "change_id long, file_id long, kind string, t long, new_rel_path string").withColumn(
+        "changed_at", F.timestamp_seconds("t"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = C.apply_changes(listing, feed).select("rel_path", F.unix_seconds("modified_at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, found)) == [("a", 0), *[(f"b{i}", t) for i, t in enumerate(instants)]]
 
 
 def test_a_repeated_merge_publishes_no_version(spark, tmp_path):
