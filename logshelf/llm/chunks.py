@@ -19,7 +19,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WORD_AND_SIGNS = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 _CACHED_CHARS = 64
 #: Memory that an encoder may use to remember chunks.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 64 << 20
 _ENTRY_BYTES = 120
 
 

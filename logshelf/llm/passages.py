@@ -74,7 +74,7 @@ def _key_arrays(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
 def _path_rows(window: int, minimizer_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paths(W.word_hashes(t), window, minimizer_words) for t in batch.column(2).to_pylist()]
+            found = [paths(W.word_hashes(t.as_py()), window, minimizer_words) for t in batch.column(2)]
             if not found:
                 continue
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
