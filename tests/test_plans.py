@@ -1,7 +1,7 @@
 import json
 
 from conftest import write_file
-from logshelf.operators import eventlog as E
+from logshelf.plans import events
 from logshelf.sources.table import LogTable
 
 
@@ -13,15 +13,16 @@ def plan_text(df):
         df._jdf.queryExecution(), "formatted")
 
 
-def test_skewed_stage_plan_pushes_filters_and_prunes_columns(spark, tmp_path):
+def test_skewed_stages_parse_only_task_records_and_their_fields(spark, tmp_path):
     root = str(tmp_path / "ev")
     rec = {"Event": "SparkListenerTaskEnd", "Stage ID": 1, "Task Metrics": {"Executor Run Time": 5, "JVM GC Time": 1},
            "Task Info": {"Host": "h"}, "Spark Properties": {"a": "b"}}
     write_file(root, "eventlog_v2_a/events_1_a", json.dumps(rec) + "\n")
-    events = LogTable.create(spark, root, "json", E.STAGE_RUNTIME_SCHEMA, time_zone="UTC").read()
-    text = plan_text(E.skewed_stages(events))
-    assert "EqualTo(Event,SparkListenerTaskEnd)" in text
-    assert "ReadSchema: struct<Event:string,Stage ID:int,Task Metrics:struct<Executor Run Time:bigint>>" in text
+    text = plan_text(events.skewed_stages(spark, root, "UTC"))
+    details = text[text.index("== Physical Plan =="):]
+    assert "StringContains(_line,SparkListenerTaskEnd)" in details  # other records are left out before they are parsed
+    assert details.count("from_json(") == 1
+    assert "Executor Run Time" in details and "JVM GC Time" not in details and "Spark Properties" not in details
     assert "TakeOrderedAndProject" in text
     partial = text.find("ObjectHashAggregate")
     assert partial != -1 and text.count("ObjectHashAggregate") >= 2
