@@ -27,6 +27,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Contractions, words, numbers and other signs, each with one space before it, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMO_SIZE = 1 << 16
+# Texts whose ids are held at once.
+_TEXTS_AT_ONCE = 256
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -150,10 +152,10 @@ def encode_text(text: Column, ranks_path: str | None = None) -> Column:
         encoder = ChunkEncoder(codec.encode)
         try:
             for texts in batches:
-                ids = [encoder.ids(t.as_py()) for t in texts]  # one text at a time, not the whole batch
-                ends = np.cumsum([0, *map(len, ids)])
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                               pa.array(np.concatenate([np.zeros(0, "<i4"), *ids])))
+                for start in range(0, len(texts), _TEXTS_AT_ONCE):
+                    ids = [encoder.ids(t.as_py()) for t in texts.slice(start, _TEXTS_AT_ONCE)]
+                    ends = np.cumsum([0, *map(len, ids)])
+                    yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
         finally:  # worker processes outlive their tasks
             codec.forget()
             pa.default_memory_pool().release_unused()
