@@ -28,6 +28,7 @@ APP_SUMMARY_SCHEMA = (
     "`Job Result` STRUCT<`Result`: STRING>, `Stage ID` INT, `Stage Attempt ID` INT, "
     "`Task Info` STRUCT<`Task ID`: BIGINT>, `Task Metrics` STRUCT<`Executor Run Time`: BIGINT>"
 )
+APP_TIMES_SCHEMA = "`Event` STRING, `App Name` STRING, `Timestamp` BIGINT"
 JOB_SCHEMA = (
     "`Event` STRING, `Job ID` BIGINT, `Submission Time` BIGINT, `Completion Time` BIGINT, "
     "`Job Result` STRUCT<`Result`: STRING>, `Stage IDs` ARRAY<INT>"
@@ -76,6 +77,14 @@ def app_summary(events: DataFrame) -> DataFrame:
         F.coalesce("run_ms", F.lit(0)).cast("bigint").alias("run_ms"))
 
 
+def app_times(events: DataFrame) -> DataFrame:
+    """Name, start and end of each application, as in its summary, from its start and end records alone."""
+    begun = F.when(F.col("Event") == APP_START, F.col("Timestamp"))
+    return events.filter(F.col("Event").isin(APP_START, APP_END)).groupBy("app_id").agg(
+        F.min_by("`App Name`", begun).alias("app_name"), F.timestamp_millis(F.min(begun)).alias("start_time"),
+        F.timestamp_millis(F.max(F.when(F.col("Event") == APP_END, F.col("Timestamp")))).alias("end_time"))
+
+
 def job_durations(events: DataFrame) -> DataFrame:
     """One row per job with submission, completion, duration, result and stage count."""
     ev = F.col("Event")

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from logshelf.operators import apps as AP
 from logshelf.operators import capacity as CP
+from logshelf.operators import comparisons as CM
 from logshelf.operators import eventlog as E
 from logshelf.operators import failures as FL
 from logshelf.operators import models as MD
 from logshelf.operators import records as R
 from logshelf.operators import tasks as TK
+from logshelf.operators import usage as US
 from logshelf.sources import health, versions
 from logshelf.sources.table import LogTable
 
@@ -225,6 +227,39 @@ def yarn_tag_counts(spark: SparkSession, root: str, zone: str | None = None) ->
                                           containing=[E.ENVIRONMENT_UPDATE]))
 
 
+def held_executors(spark: SparkSession, root: str, apps: DataFrame, zone: str | None = None) -> DataFrame:
+    """When the executors of the applications summarised in ``apps`` were held, and with how many cores."""
+    last = task_records(spark, root, zone).groupBy("app_id").agg(F.max("finish_time").alias("last_finish"))
+    return US.held_executors(executor_lifetimes(spark, root, zone), apps, last)
+
+
+def resource_chargeback(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    apps = app_summary(spark, root, zone)
+    return US.resource_chargeback(apps, app_config_profile(spark, root, zone), held_executors(spark, root, apps, zone))
+
+
+def app_idle_time(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    apps = AP.app_times(read_events(spark, root, AP.APP_TIMES_SCHEMA, zone, containing=[AP.APP_START, AP.APP_END]))
+    tasks = distinct_tasks(spark, root, zone, ["launch_time", "finish_time"])
+    return US.app_idle_time(apps, tasks, held_executors(spark, root, apps, zone))
+
+
+def settings_between_runs(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    apps = AP.app_times(read_events(spark, root, AP.APP_TIMES_SCHEMA, zone, containing=[AP.APP_START, AP.APP_END]))
+    environments = AP.latest_environment(read_events(spark, root, AP.ENVIRONMENT_SCHEMA, zone,
+                                                     containing=[E.ENVIRONMENT_UPDATE], lineage="rows"))
+    return CM.settings_between_runs(apps, environments)
+
+
+def slow_hosts(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    return CM.slow_hosts(distinct_tasks(spark, root, zone, ["host", "reason", "run_ms"]))
+
+
+def repeated_query_cost(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    events = read_events(spark, root, CM.QUERY_COST_SCHEMA, zone, containing=CM.QUERY_COST_EVENTS)
+    return CM.repeated_query_cost(events, distinct_tasks(spark, root, zone, ["run_ms"]))
+
+
 # ---------------------------------------------------------------- raw records
 def log_health_report(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     """Applications whose event logs can't be read in full, and the records of all others."""
