@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators import containers as CT
+from logshelf.operators import incidents as IN
 from logshelf.operators import text as TX
+from logshelf.operators.eventlog import JOB_END
 from logshelf.sources.table import LogTable
 
 
@@ -91,3 +93,16 @@ def log_template_mining(spark: SparkSession, worker_root: str, container_root: s
     container = entries.select("app_id", F.lit("container").alias("source"),
                                F.explode(F.split("value", "\n")).alias("value"))
     return TX.log_templates(worker.unionByName(container))
+
+
+def incident_timeline(spark: SparkSession, events: str, workers: str, containers: str, services: str, gateways: str,
+                      zone: str | None = None) -> DataFrame:
+    """Errors per hour in the five given log directories."""
+    jobs = LogTable.create(spark, events, "json", IN.INCIDENT_SCHEMA, False, zone).read(containing=[JOB_END])
+    values = LogTable.create(spark, containers, "tfile", None, False, zone).read()
+    return IN.incident_timeline({
+        "failed_jobs": IN.failed_job_hours(jobs),
+        "worker_errors": IN.log4j_error_hours(text_lines(spark, workers, zone)),
+        "container_errors": IN.log4j_error_hours(values.select("app_id", F.explode(F.split("value", "\n")).alias("value"))),
+        "service_errors": IN.service_error_hours(service_records(spark, services, zone)),
+        "gateway_errors": IN.gateway_error_hours(gateway_requests(spark, gateways, zone))})
