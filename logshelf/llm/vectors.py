@@ -5,6 +5,9 @@ width along the leading principal dimensions and sorted by grid cell; distances
 distance. The sorted sequence is cut into blocks, and the sequence is joined with itself by recursion on intervals: a
 pair of intervals whose bounding boxes are too far apart is dropped, any other is split, down to the
 blocks. Only then are vectors compared, again by halves.
+
+Where few blocks are close, the close pairs are brought together by a shuffle. Where most are, that would write the vectors
+once for each pair, so each task reads two parts of the stored blocks instead and nothing but links is written.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ from logshelf.llm.scratch import Scratch
 SAMPLE_VECTORS = 4096
 _DIMENSIONS = 8
 _BLOCK_ROWS = 2048
-_LEAF_ROWS = 128
+_LEAF_ROWS = 256
 _FANOUT = 8
 _SLACK = 1e-9
+#: Up to this many close pairs per block, vectors are shuffled to their pairs.
+_SHUFFLED_PAIRS = 4
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -61,9 +66,12 @@ def _gap(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.nd
 def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float) -> np.ndarray:
     """Boolean matrix of the rows of ``a`` and ``b`` whose cosine is at least ``cosine``.
 
-    Both are in grid order; halves whose boxes along ``axes`` are too far apart are skipped.
+    Both are in grid order; halves whose boxes along ``axes`` are too far apart are skipped. Single precision rules out
+    most of the others; what comes within its error of ``cosine`` is decided in double precision.
     """
     linked = np.zeros((len(a), len(b)), bool)
+    short_a, short_b = a.astype(np.float32), b.astype(np.float32)
+    doubtful = cosine - (a.shape[1] + 8) * float(np.finfo(np.float32).eps)
     at_a, at_b, limit = a @ axes, b @ axes, 2 - 2 * cosine + _SLACK
 
     def join(a0: int, a1: int, b0: int, b1: int) -> None:
@@ -71,7 +79,10 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float)
         if _gap(box_a.min(0), box_a.max(0), box_b.min(0), box_b.max(0)) > limit:
             return
         if max(a1 - a0, b1 - b0) <= _LEAF_ROWS:
-            linked[a0:a1, b0:b1] = a[a0:a1] @ b[b0:b1].T >= cosine
+            near = short_a[a0:a1] @ short_b[b0:b1].T >= doubtful
+            if near.any():
+                rows, columns = a0 + np.flatnonzero(near.any(axis=1)), b0 + np.flatnonzero(near.any(axis=0))
+                linked[np.ix_(rows, columns)] = a[rows] @ b[columns].T >= cosine
         elif a1 - a0 >= b1 - b0:
             join(a0, (a0 + a1) // 2, b0, b1)
             join((a0 + a1) // 2, a1, b0, b1)
@@ -128,6 +139,11 @@ def _join_blocks(axes: np.ndarray, cosine: float, id_type: pa.DataType):
                      unit_rows(np.frombuffer(r[2].as_buffer(), "<f8").reshape(len(r[0]), -1)))
                     for r in (row[2:5], row[5:8]))
                 linked = linked_pairs(a, b, axes, cosine)
+                some_a, some_b = linked.any(axis=1), linked.any(axis=0)
+                if not some_a.any():
+                    continue
+                linked = linked[some_a][:, some_b]
+                ids_a, counts_a, ids_b, counts_b = ids_a[some_a], counts_a[some_a], ids_b[some_b], counts_b[some_b]
                 # Within one block, rows and columns are the same vectors; each one's link to itself tells so.
                 rows, columns = _roots(linked)
                 if same:
@@ -165,6 +181,18 @@ def _block_pairs(boxes: DataFrame, count: int, limit: float, scratch: Scratch) -
     return pairs
 
 
+def _close_blocks(blocks: DataFrame, pairs: DataFrame, dense: bool, limit: float) -> DataFrame:
+    """The contents of each pair of close blocks, side by side; ``dense`` says that most blocks are close."""
+    contents = ("ids", "counts", "vectors")
+    a, b = (blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in (*contents, "low", "high")])
+            for side in "ab")
+    if dense:
+        joined = a.hint("shuffle_replicate_nl").join(b, (F.col("a") <= F.col("b")) & _close("a", "b", limit))
+    else:
+        joined = pairs.join(a, "a").join(b, "b")
+    return joined.select("a", "b", *[f"{side}_{c}" for side in "ab" for c in contents])
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
                            vector_col: str = "embedding") -> DataFrame:
     """Links and group of every vector: columns id, ``n_links``, ``component_id`` and ``kept``.
@@ -210,13 +238,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str
         "low array<double>, high array<double>"), "blocks")
     parts = blocks.groupBy("part").count()
     before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
-    numbered = blocks.join(before, "part").withColumn("block", F.col("before") + F.col("number"))
-    pairs = _block_pairs(numbered.select("block", "low", "high"), blocks.count(), limit, scratch)
-
-    a, b = (numbered.select(F.col("block").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("ids", "counts", "vectors")])
-            for side in "ab")
-    compared = pairs.join(a, "a").join(b, "b").select(
-        "a", "b", *[f"{side}_{c}" for side in "ab" for c in ("ids", "counts", "vectors")])
+    numbered = blocks.join(F.broadcast(before), "part").withColumn("block", F.col("before") + F.col("number"))
+    count = blocks.count()
+    pairs = _block_pairs(numbered.select("block", "low", "high"), count, limit, scratch)
+    compared = _close_blocks(numbered, pairs, pairs.count() > _SHUFFLED_PAIRS * count, limit)
     links = scratch.save(compared.mapInArrow(_join_blocks(axes, cosine, arrow_id),
                                              f"id {sql_id}, links bigint, near {sql_id}"), "vector-links")
     roots = connected_components(links.select(F.col("id").alias("a"), F.col("near").alias("b")), scratch)

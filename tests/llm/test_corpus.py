@@ -166,6 +166,25 @@ def test_vector_blocks_skip_nothing():
     assert (linked == (a @ a[::2].T >= 0.99)).all()
 
 
+def test_vectors_are_not_shuffled_to_each_pair_of_blocks(spark, monkeypatch):
+    rows = np.random.default_rng(3).normal(size=(300, 64))
+    rows = np.concatenate([rows, rows[:40] + 0.02, rows[:20] - 0.02])
+    plans, close_blocks = [], vectors._close_blocks
+
+    def planned(*args):
+        joined = close_blocks(*args)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(vectors, "_BLOCK_ROWS", 10)
+    monkeypatch.setattr(vectors, "_close_blocks", planned)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicate_vectors(frame).collect()}
+    unit = vectors.unit_rows(rows)
+    assert found == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+    assert "CartesianProduct" in plans[0] and "hashpartitioning(a" not in plans[0]
+
+
 def test_language_held_out_accuracy(spark, data_dir):
     rows = language.document_languages(spark, f"{data_dir}/sf0.01").join(
         spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang"), "doc_id").filter("held_out").collect()
