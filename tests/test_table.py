@@ -365,3 +365,12 @@ def test_unreadable_files_of_other_applications_do_not_matter(spark, tmp_path):
     assert rows(t.read().filter(F.col("app_id") == "app_y"), "Event") == [("Y",)]
     with pytest.raises(Exception, match="Spark-framed"):
         t.read().count()
+
+
+def test_zstd_logs_are_read_line_by_line(spark, tmp_path):
+    lines = [json.dumps({"Event": "E", "Job ID": i}) for i in range(3000)]
+    frames = b"".join(zstandard.compress(("\n".join(lines[i:i + 50]) + "\n").encode()) for i in range(0, 3000, 50))
+    write_file(tmp_path, "eventlog_v2_app/events_1_app.zstd", frames)
+    read = LogTable.create(spark, str(tmp_path), "json", "`Job ID` BIGINT", False, "UTC").read()
+    assert sorted(r["Job ID"] for r in read.collect()) == list(range(3000))
+    assert "wholetext" not in read._jdf.queryExecution().toString().lower() and "content" not in read._jdf.queryExecution().toString()
