@@ -49,6 +49,15 @@ def test_failed_job_alerts_once(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == [("app", 0, "job 0 failed"), ("app", 1, "job 1 failed")]
 
 
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    root = str(tmp_path / "logs")
+    for i in range(40):
+        write_file(root, f"eventlog_v2_app{i}/events_1_app{i}", failed(i) + "\n", T0 + i)
+    out = PS.stream_failed_job_alerts(spark, root, str(tmp_path / "t"), str(tmp_path / "c"), "UTC")
+    assert out.count() == 40
+    assert len(os.listdir(tmp_path / "t" / "stream")) == 1
+
+
 def test_ingest_resumes_and_skips_touched_files(spark, tmp_path):
     root = str(tmp_path / "logs")
     tree(root)
