@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logshelf.operators import tasks as TK
 from logshelf.sources.table import LogTable
-from logshelf.streaming.streams import log_stream
+from logshelf.streaming.streams import FILES_PER_BATCH, log_stream
 
 TASK_ROWS = "tasks"
 READ_FILES = "files"
@@ -34,7 +34,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def start_ingest(spark: SparkSession, root: str, target: str, checkpoint: str, zone: str | None = None,
-                 files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
+                 files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) ingesting new event-log files under ``root`` into ``target``."""
     events = log_stream(spark, root, "json", TK.TASK_SCHEMA, zone, files_per_batch)
     records = TK.task_records(events)
