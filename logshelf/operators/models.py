@@ -16,10 +16,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logshelf.operators.eventlog import JOB_END, TASK_END, field
+from logshelf.llm.scratch import Scratch
+from logshelf.operators.eventlog import ENVIRONMENT_UPDATE, JOB_END, TASK_END, field
 
 JOB_START = "SparkListenerJobStart"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
+JOB_EVENTS = [JOB_START, JOB_END, TASK_END, ENVIRONMENT_UPDATE]
+STAGE_EVENTS = [STAGE_COMPLETED, TASK_END, ENVIRONMENT_UPDATE]
 
 FEATURE_SCHEMA = (
     "`Event` STRING, `Job ID` BIGINT, `Stage IDs` ARRAY<INT>, `Submission Time` BIGINT, "
@@ -109,6 +112,18 @@ def job_features(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("dynamic"), F.lit(0.0)).alias("f_dynamic"))
 
 
+def _written(events: DataFrame, names: list[str], features, name: str) -> DataFrame:
+    """The rows that ``features`` makes of the named events, as a table.
+
+    Training reads them many times, and their parts read the events several times, so the logs are parsed once, here.
+    """
+    scratch = Scratch(events.sparkSession)
+    parsed = scratch.save(events.filter(F.col("Event").isin(names)), f"{name}-events")
+    table = scratch.save(features(parsed).withColumn("held_out", held_out(F.col("app_id"))), name)
+    scratch.drop(parsed)
+    return table
+
+
 def _features(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("f_")]
 
@@ -120,7 +135,7 @@ def job_failure_classifier(events: DataFrame) -> DataFrame:
     applied to all jobs; ``held_out`` marks the jobs of applications it never saw. Without both failed and
     successful jobs to train on there is no model, and ``probability`` and ``predicted`` are null.
     """
-    jobs = job_features(events).withColumn("held_out", held_out(F.col("app_id")))
+    jobs = _written(events, JOB_EVENTS, job_features, "job-features")
     cols = _features(jobs)
     train = jobs.filter(~F.col("held_out"))
     if train.agg(F.countDistinct("label")).first()[0] < 2:

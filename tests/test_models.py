@@ -83,3 +83,16 @@ def test_no_prediction_without_a_model(spark):
     assert (job.failed, job.probability, job.predicted) == (0, None, None)
     stage, = MD.stage_duration_forecast(logs).collect()
     assert (stage.duration_ms, stage.predicted_ms) == (500, None)
+
+
+def test_logs_are_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+    logs = events(spark, synthetic_logs(apps=12))
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    MD.job_failure_classifier(logs.mapInArrow(count, logs.schema)).collect()
+    assert parsed.value == logs.count()
