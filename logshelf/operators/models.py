@@ -180,7 +180,7 @@ def stage_duration_forecast(events: DataFrame) -> DataFrame:
     settings; ``held_out`` marks stage attempts of applications it never saw. With fewer than two stage attempts to
     train on there is no model, and ``predicted_ms`` is null.
     """
-    stages = stage_features(events).withColumn("held_out", held_out(F.col("app_id")))
+    stages = _written(events, STAGE_EVENTS, stage_features, "stage-features")
     train = stages.filter(~F.col("held_out"))
     if train.limit(2).count() < 2:
         return stages.select("app_id", "stage_id", "stage_attempt_id", "duration_ms",
