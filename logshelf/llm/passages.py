@@ -31,6 +31,15 @@ _MINIMIZER_WORDS = 6
 _CHUNK = 1 << 15
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _WINDOW_ROWS = 1 << 16
+# Texts that a task works on at once; Spark hands over thousands.
+_TEXTS_AT_ONCE = 256
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few texts, so that a task's memory doesn't grow with what is made of them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(start, _TEXTS_AT_ONCE)
 
 
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,10 +82,8 @@ def _key_arrays(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
 
 def _path_rows(window: int, minimizer_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = [paths(W.word_hashes(t.as_py()), window, minimizer_words) for t in batch.column(2)]
-            if not found:
-                continue
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             name, content, first, last = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays(
@@ -89,7 +96,7 @@ def _path_rows(window: int, minimizer_words: int):
 def _window_rows(window: int):
     """Single windows of the listed paths: two independent hashes and the start."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             spans = batch.column(3).to_pylist()
             for row, text in enumerate(batch.column(2).to_pylist()):
                 if not spans[row]:
@@ -169,11 +176,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     for table in (repeated, shared, firsts, branching, windows):
         scratch.drop(table)
 
-    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [cut_passages(t, s, window) for t, s in zip(text.to_pylist(), spans.to_pylist())]
-        kept, n, removed = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(n, pa.int64()),
-                                           pa.array(removed, pa.int64())], ["kept", "n_words", "n_removed"])
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for part in _parts(pa.RecordBatch.from_arrays(list(b), ["text", "spans"]) for b in batches):
+            rows = [cut_passages(t, s, window) for t, s in zip(*(c.to_pylist() for c in part.columns))]
+            kept, n, removed = zip(*rows)
+            yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(n, pa.int64()),
+                                              pa.array(removed, pa.int64())], ["kept", "n_words", "n_removed"])
 
     result = F.arrow_udf(cut, "kept string, n_words bigint, n_removed bigint")
     joined = _with_spans(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key.alias("key"))

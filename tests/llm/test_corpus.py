@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -137,6 +138,15 @@ def test_passages_that_differ_in_one_long_word(spark):
     assert sorted(map(tuple, found)) == [(1, 0), (2, 0), (3, 20)]
 
 
+def test_passages_are_found_in_few_texts_at_once():
+    text = " ".join(map(str, range(100)))
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2000)), "copy": [0] * 2000, "text": [text] * 2000,
+                                        "spans": [[{"start": 3, "more": 1}]] * 2000})
+    found = list(passages._path_rows(20, 6)(iter([batch.select(["id", "copy", "text"])])))
+    assert max(len(part.column(0).unique()) for part in found) <= 256
+    assert pa.Table.from_batches(found)["id"].unique().to_pylist() == list(range(2000))
+
+
 def test_passages_with_repeated_ids(spark):
     text, other = prose(random.Random(2), 40), prose(random.Random(3), 40)
     rows = [(1, text), (1, text), (1, other), (None, other)]
