@@ -262,6 +262,23 @@ def test_byte_bpe_equals_the_reference_tokenizer(docs, texts):
                                    hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_words_of_many_texts_are_encoded_once():
+    codec, calls = bpe.ByteBPE(bpe.parse_ranks(bpe._read_ranks(None))), []
+
+    def encode_many(pieces):
+        calls.append(pieces)
+        return codec.encode_pieces(pieces)
+
+    encoder = ChunkEncoder(codec.encode, plain=bpe._PLAIN, split=codec.split, encode_many=encode_many)
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdeé.,'s\n中") for _ in range(rng.randint(1, 40))) for _ in range(300)]
+    texts = [rng.choice([" ", " ", "  ", " \n"]).join(rng.choices(words, k=50)) for _ in range(200)] + [None, "", " ", " a "]
+    for _ in range(2):
+        assert [i.tolist() for i in encoder.ids_of(texts)] == [codec.encode(t or "") for t in texts]
+    pieces = [p for call in calls for p in call]
+    assert len(pieces) == len(set(pieces)) > 300
+
+
 def test_url_rules_and_vocabulary(spark):
     urls = {None: ("", "", None, "allow"), "example.org/es/1": ("", "", None, "allow"),
             "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
