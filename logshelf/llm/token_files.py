@@ -12,7 +12,8 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logshelf.llm.chunks import ChunkEncoder
 from logshelf.llm.scratch import new_path
@@ -31,7 +33,10 @@ END_ID = 0
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 8192
 _DICTIONARY_BYTES = 32 * 1024
 _PACK_BYTES, _PACK_DOCS = 1 << 20, 4096
-_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_TEXTS_AT_ONCE = 512
+# Chunks of Latin letters, digits, signs and line breaks, and the tokenizer's split pattern for them.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ](?:[\n!-~À-ÖØ-öø-ÿ]*[!-~À-ÖØ-öø-ÿ])?")
+_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|\n+(?!\S)|\n+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -42,28 +47,25 @@ def _byte_letters() -> dict[int, str]:
 
 
 @functools.lru_cache(maxsize=2)
-def _chunk_encoder(definition: str) -> Callable[[str], list[int]]:
-    """Function that encodes a short text by a tokenizer definition, built once per worker process."""
-    from tokenizers import Tokenizer
-
+def _tokenizer(definition: str) -> Tokenizer:
+    """Tokenizer of a definition, built once per worker process."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    model, letters = tokenizer.model, _byte_letters()
-
-    def encode(chunk: str) -> list[int]:
-        # A plain word is one piece for the tokenizer's split pattern, so it can go to the model directly.
-        if _PLAIN_WORD.fullmatch(chunk):
-            piece = chunk.replace(" ", letters[0x20]) if chunk.isascii() else chunk.encode().decode(
-                "latin-1").translate(letters)
-            return [t.id for t in model.tokenize(piece)]
-        return tokenizer.encode(chunk, add_special_tokens=False).ids
-
-    return encode
+    return tokenizer
 
 
 def _encoder(definition: str) -> ChunkEncoder:
     """Encoder whose memory is free again once its task ends."""
-    return ChunkEncoder(_chunk_encoder(definition))
+    tokenizer, letters = _tokenizer(definition), _byte_letters()
+    tokenize = tokenizer.model.tokenize
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        # Single pieces of the split pattern can go to the model directly.
+        spelled = "\0".join(pieces).encode().decode("latin-1").translate(letters).split(letters[0])
+        return [array("i", [t.id for t in tokenize(piece)]).tobytes() for piece in spelled]
+
+    return ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+                        plain=_PLAIN, split=_PIECE.findall, encode_many=encode_pieces)
 
 
 def _with_end(ids: np.ndarray) -> bytes:
@@ -99,8 +101,10 @@ def _write_packs(definition: str, dictionary: bytes, id_type: pa.DataType):
                 ("frames", pa.binary())]))
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = _with_end(encoder.ids(text))
+            found = (i for start in range(0, batch.num_rows, _TEXTS_AT_ONCE)
+                     for i in encoder.ids_of(batch.column(1).slice(start, _TEXTS_AT_ONCE).to_pylist()))
+            for doc_id, own in zip(batch.column(0).to_pylist(), found):
+                data = _with_end(own)
                 ids.append(doc_id)
                 counts.append(len(data) // 4)
                 frames.append(compressor.compress(data))

@@ -279,6 +279,18 @@ def test_words_of_many_texts_are_encoded_once():
     assert len(pieces) == len(set(pieces)) > 300
 
 
+def test_token_file_encoder_equals_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files._encoder(f.read())
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("  \n'slmveré!.1ab中\x85") for _ in range(rng.randint(0, 20))) for _ in range(5000)]
+    texts += ["<|endoftext|> a", "it's.\nThen they'll"]
+    assert [i.tolist() for i in encoder.ids_of(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_url_rules_and_vocabulary(spark):
     urls = {None: ("", "", None, "allow"), "example.org/es/1": ("", "", None, "allow"),
             "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
