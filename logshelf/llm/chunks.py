@@ -28,7 +28,7 @@ CACHE_BYTES = 64 << 20
 _ENTRY_BYTES = 120
 
 
-def _cut(text: str | None) -> list[str]:
+def cut(text: str | None) -> list[str]:
     """Chunks of a text without their leading space. The first has none, and is marked by a line break, with which
     no other chunk starts."""
     if not text:
@@ -112,10 +112,10 @@ class ChunkEncoder(dict):
 
     def ids_of(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text as 32-bit integers; null is an empty text."""
-        cut = [_cut(t) for t in texts]
-        ends = np.cumsum([0, *map(len, cut)])
-        chunks = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
-        del cut
+        parts = [cut(t) for t in texts]
+        ends = np.cumsum([0, *map(len, parts)])
+        chunks = pa.array(list(chain.from_iterable(parts)), pa.large_string()).dictionary_encode()
+        del parts
         ids, place = self._chunk_ids(chunks.dictionary.to_pylist())
         whole = joined(ids.take(pa.array(place[chunks.indices.to_numpy()])), ends)
         return [np.frombuffer(t.as_buffer(), np.int32) if t.as_buffer().size else np.zeros(0, np.int32) for t in whole]

@@ -14,9 +14,12 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logshelf.llm.chunks import ChunkEncoder
+from logshelf.llm.chunks import cut, joined
 from logshelf.llm.scratch import new_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,9 +36,13 @@ END_ID = 0
 SAMPLE_DOCS, SAMPLE_CHARS = 500, 8192
 _DICTIONARY_BYTES = 32 * 1024
 _PACK_BYTES, _PACK_DOCS = 1 << 20, 4096
-_TEXTS_AT_ONCE = 512
+# Bytes of text whose ids are held at once, and distinct words that are Python strings at once.
+_BYTES_AT_ONCE, _WORDS_AT_ONCE = 4 << 20, 4096
+# White space next to a space, or a space at the end: such texts are not cut at every space.
+_SPACE = "[\t-\r\x1c- \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_JOINING_SPACE = f"{_SPACE} | {_SPACE}| $"
 # Chunks of Latin letters, digits, signs and line breaks, and the tokenizer's split pattern for them.
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ](?:[\n!-~À-ÖØ-öø-ÿ]*[!-~À-ÖØ-öø-ÿ])?")
+_PLAIN = r"^[!-~À-ÖØ-öø-ÿ](?:[\n!-~À-ÖØ-öø-ÿ]*[!-~À-ÖØ-öø-ÿ])?$"
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|\n+(?!\S)|\n+")
 
 
@@ -54,18 +61,88 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encoder(definition: str) -> ChunkEncoder:
-    """Encoder whose memory is free again once its task ends."""
-    tokenizer, letters = _tokenizer(definition), _byte_letters()
-    tokenize = tokenizer.model.tokenize
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        # Single pieces of the split pattern can go to the model directly.
-        spelled = "\0".join(pieces).encode().decode("latin-1").translate(letters).split(letters[0])
-        return [array("i", [t.id for t in tokenize(piece)]).tobytes() for piece in spelled]
 
-    return ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-                        plain=_PLAIN, split=_PIECE.findall, encode_many=encode_pieces)
+def _runs(values: pa.Array) -> Iterator[list[str]]:
+    return (_strings(values.slice(n, _WORDS_AT_ONCE)) for n in range(0, len(values), _WORDS_AT_ONCE))
+
+
+def _chunks(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Chunks of all texts as ``cut`` gives them, and 0 and the number of chunks up to the end of each text.
+
+    An empty text has one chunk, the mark of a first chunk.
+    """
+    marked = pc.binary_join_element_wise(pa.scalar("\n", texts.type), texts, pa.scalar("", texts.type))
+    chunks = pc.split_pattern(marked, " ")
+    joining = np.flatnonzero(pc.match_substring_regex(marked, _JOINING_SPACE))
+    if len(joining):
+        order = np.arange(len(texts))
+        order[joining] = len(texts) + np.arange(len(joining))
+        chunks = pa.concat_arrays([chunks, pa.array(map(cut, _strings(texts.take(joining))), chunks.type)]).take(order)
+    return chunks.flatten().dictionary_encode(), np.append(0, np.cumsum(pc.list_value_length(chunks)))
+
+
+class TextEncoder:
+    """Token ids of whole texts, of which each distinct word is encoded once.
+
+    Words stay in Arrow; only distinct ones become Python strings. Nothing is remembered between calls: most words that are
+    rare enough to be new to one call are new to the next one too, and frequent ones are few.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._letters = _byte_letters()
+
+    def _piece_ids(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Packed ids of single pieces of the split pattern, which can go to the model directly."""
+        ids, counts = [], [0]
+        for run in _runs(pieces):
+            spelled = "\0".join(run).encode().decode("latin-1").translate(self._letters).split(self._letters[0])
+            tokens = list(map(self._tokenize, spelled))
+            counts.extend(map(len, tokens))
+            ids.append(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32))
+        ends = 4 * np.cumsum(counts, dtype=np.int64)
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(ids))])
+
+    def _plain_ids(self, chunks: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Packed ids of chunks that hold no white space but line breaks inside."""
+        # The first piece of each chunk starts with a space, and no other does.
+        pieces = pa.concat_arrays([pa.array(_PIECE.findall(" " + " ".join(run)), pa.large_string()) for run in _runs(chunks)])
+        first = np.flatnonzero(pc.starts_with(pieces, " "))
+        pieces = pieces.dictionary_encode()
+        return joined(self._piece_ids(pieces.dictionary).take(pieces.indices), np.append(first, len(pieces)))
+
+    def _whole_ids(self, chunk: str) -> bytes:
+        text = chunk[1:] if chunk[0] == "\n" else " " + chunk
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def ids_of(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each whole text as 32-bit integers; null is an empty text."""
+        if not texts:
+            return []
+        chunks, ends = _chunks(pa.array(texts, pa.large_string()).fill_null(""))
+        is_plain = pc.match_substring_regex(chunks.dictionary, _PLAIN)
+        plain, others = chunks.dictionary.filter(is_plain), chunks.dictionary.filter(pc.invert(is_plain))
+        ids = pa.array(map(self._whole_ids, chain.from_iterable(_runs(others))), pa.large_binary())
+        if len(plain):
+            ids = pa.concat_arrays([self._plain_ids(plain), ids])
+        place = np.argsort(np.argsort(pc.invert(is_plain), kind="stable"))
+        whole = joined(ids.take(pa.array(place[chunks.indices])), ends)
+        return [np.frombuffer(t.as_buffer(), np.int32) if t.as_buffer().size else np.zeros(0, np.int32) for t in whole]
+
+
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(_tokenizer(definition))
+
+
+def _portions(texts: pa.Array) -> list[pa.Array]:
+    """Runs of texts of about ``_BYTES_AT_ONCE``; a longer text ends its run."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(sizes // _BYTES_AT_ONCE)) + 1), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
 def _with_end(ids: np.ndarray) -> bytes:
@@ -101,8 +178,7 @@ def _write_packs(definition: str, dictionary: bytes, id_type: pa.DataType):
                 ("frames", pa.binary())]))
 
         for batch in batches:
-            found = (i for start in range(0, batch.num_rows, _TEXTS_AT_ONCE)
-                     for i in encoder.ids_of(batch.column(1).slice(start, _TEXTS_AT_ONCE).to_pylist()))
+            found = (i for texts in _portions(batch.column(1)) for i in encoder.ids_of(texts.to_pylist()))
             for doc_id, own in zip(batch.column(0).to_pylist(), found):
                 data = _with_end(own)
                 ids.append(doc_id)
@@ -134,7 +210,8 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
     share = max(1, texts.count() // SAMPLE_DOCS)
     sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select(F.substring("text", 1, SAMPLE_CHARS))
     encoder = _encoder(definition)
-    dictionary = train_dictionary([_with_end(encoder.ids(r[0])) for r in sample.limit(2 * SAMPLE_DOCS).collect()])
+    samples = [r[0] for r in sample.limit(2 * SAMPLE_DOCS).collect()]
+    dictionary = train_dictionary([_with_end(ids) for ids in encoder.ids_of(samples)])
 
     id_type = docs.schema[id_col].dataType
     schema = (f"part int, start_in_part bigint, ids array<{id_type.simpleString()}>, counts array<bigint>, "

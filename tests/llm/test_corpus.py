@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -291,6 +292,20 @@ def test_token_file_encoder_equals_the_tokenizer():
     assert [i.tolist() for i in encoder.ids_of(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_token_file_encoder_makes_no_string_for_each_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as f:
+        encoder = token_files._encoder(f.read())
+    texts, n_words = ["so it is. " * 1000 + "end"] * 100, 300_100
+    tracemalloc.start()
+    try:
+        ids = encoder.ids_of(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(map(len, ids)) == n_words + 100_000  # each full stop is a token
+    assert peak < 32 * n_words
+
+
 def test_url_rules_and_vocabulary(spark):
     urls = {None: ("", "", None, "allow"), "example.org/es/1": ("", "", None, "allow"),
             "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
